@@ -12,7 +12,10 @@ Model-table reports (split counts, validation) read only the registry and node t
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,7 +108,7 @@ def node_missing_routing(features: DataFrame, model: TreeModel) -> DataFrame:
         spark.createDataFrame(steps, "tree_id int, end int, node_id int, depth int, went_left boolean")
     )
     joined = counts.join(steps_df, ["tree_id", "end"])
-    missing_bit = F.shiftrightunsigned(F.col("mask"), F.col("depth")).bitwiseAND(F.lit(1)) == 1
+    missing_bit = F.expr("shiftright(mask, depth) & 1L") == 1
     per_split = joined.groupBy("tree_id", "node_id").agg(
         F.sum("rows").alias("visits"),
         F.sum(F.when(F.col("went_left"), F.col("rows")).otherwise(0)).alias("went_left"),
@@ -161,6 +164,10 @@ def model_split_counts(registry: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+# The per-tree check below runs in Python workers; ship it by value so workers need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _TREE_CHECK_SCHEMA = (
     "model_id long, tree_id int, nodes long, leaves long, problems long, depth int, has_root boolean"
 )

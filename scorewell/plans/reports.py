@@ -143,13 +143,11 @@ def classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def roc_auc_exact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact ROC AUC of probability against label."""
+    """Exact ROC AUC of probability against label (one row, also without labelled rows)."""
     out = metrics.roc_auc(_scored_with_label(spark, source_dir))
-    empty = spark.range(1).select(F.lit(0).cast("long").alias("positives"), F.lit(0).cast("long").alias("negatives"))
-    # An input without labelled rows still gives one row.
-    return metrics.null_safe_join(empty, out, [], "left").select(
-        F.coalesce(out["positives"], F.lit(0)).cast("long").alias("positives"),
-        F.coalesce(out["negatives"], F.lit(0)).cast("long").alias("negatives"),
+    return out.select(
+        F.coalesce(F.col("positives"), F.lit(0)).cast("long").alias("positives"),
+        F.coalesce(F.col("negatives"), F.lit(0)).cast("long").alias("negatives"),
         "roc_auc",
     )
 
@@ -418,3 +416,27 @@ def union_extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both customer exports as one input: columns matched by normalised name, common types."""
     parts = [align_customer_source(df, name) for name, df in _sources(spark, source_dir).items()]
     return parts[0].unionByName(parts[1])
+
+
+# ---------------------------------------------------------------- report outputs
+
+
+def metrics_json_report(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The run report written as one JSON object (keys by evaluation status), read back."""
+    from scorewell import session
+    from scorewell.operators import reporting
+    from scorewell.sources import files
+
+    root = root or session.new_work_dir(spark, "report")
+    report = metrics.metrics_report(_scored_with_label(spark, source_dir))
+    path = files.dated_path(root, "metrics", "latest")
+    files.write_json_object(reporting.report_json(report), path)
+    return files.read_json_object(spark, path)
+
+
+def score_explanations(spark: SparkSession, source_dir: str, top: int = 3) -> DataFrame:
+    """Per scored row: path-based feature contributions to the margin and the top reason codes."""
+    from scorewell.operators import explanations
+
+    feats = inputs.feature_rows(spark, source_dir)
+    return explanations.explain(feats, _production(spark, source_dir), top)

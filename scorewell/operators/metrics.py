@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewell import config
+from scorewell import config, session
 from scorewell.operators.validation import checked_label
 
 # Fixed-width probability buckets used to split the running sums (probabilities lie in [0, 1]).
@@ -64,10 +64,12 @@ def label_value_counts(
     probability: str = "probability",
     score: str | None = "score",
     prediction: str | None = "prediction",
+    extra_sums: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per (keys, probability, score, prediction): rows, positives and negatives.
 
-    The label is checked here: anything but 0, 1, null or NaN fails the job.
+    `extra_sums` adds per-row quantities summed alongside. The label is checked here:
+    anything but 0, 1, null or NaN fails the job.
     """
     keys = _keys(keys)
     has_label = label is not None and label in scored.columns
@@ -77,7 +79,7 @@ def label_value_counts(
         (F.col(score) if score else F.lit(None).cast("long")).alias("s"),
         (F.col(prediction) if prediction else F.lit(None).cast("long")).alias("pred"),
         y.alias("y"),
-    ]
+    ] + [c.alias(f"__x_{n}") for n, c in (extra_sums or {}).items()]
     return (
         scored.select(*cols)
         .groupBy(*keys, "p", "s", "pred")
@@ -85,6 +87,7 @@ def label_value_counts(
             F.count(F.lit(1)).alias("cnt"),
             F.count_if(F.col("y") == 1).alias("pos"),
             F.count_if(F.col("y") == 0).alias("neg"),
+            *[F.sum(f"__x_{n}").alias(n) for n in (extra_sums or {})],
         )
     )
 
@@ -96,11 +99,12 @@ def cumulative_by_probability(counts: DataFrame, keys: list[str] | None = None)
     """
     keys = _keys(keys)
     bucket = F.least(F.floor(F.col("p") * F.lit(float(BUCKETS))).cast("long"), F.lit(BUCKETS - 1))
-    by_p = (
+    by_p = session.materialize(
         counts.withColumn("bucket", bucket)
         .repartition(*[F.col(c) for c in keys + ["bucket"]])
         .groupBy(*keys, "bucket", "p")
-        .agg(F.sum("cnt").alias("cnt"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+        .agg(F.sum("cnt").alias("cnt"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")),
+        "probability-counts",
     )
     totals = by_p.groupBy(*keys, "bucket").agg(
         F.sum("cnt").alias("b_cnt"), F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg")
@@ -154,7 +158,7 @@ def _clip(p: Column) -> Column:
     return F.least(F.greatest(p, F.lit(_EPS)), F.lit(1.0 - _EPS))
 
 
-def summary_from_counts(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def summary_from_counts(counts: DataFrame, keys: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
     """Per group: distribution statistics over all rows and classification counts over labelled rows."""
     keys = _keys(keys)
     cnt, pos, neg = F.col("cnt"), F.col("pos"), F.col("neg")
@@ -182,6 +186,7 @@ def summary_from_counts(counts: DataFrame, keys: list[str] | None = None) -> Dat
         F.sum(neg).alias("negatives"),
         F.sum(F.when(labelled > 0, ll_terms)).alias("log_likelihood"),
         F.sum(F.when(labelled > 0, p * labelled.cast("double"))).alias("labelled_probability_sum"),
+        *[F.sum(c).alias(c) for c in (extra or [])],
     )
     return agg
 
@@ -202,6 +207,7 @@ def evaluation(
     label: str | None = config.LABEL,
     keys: list[str] | None = None,
     with_auc: bool = True,
+    extra_sums: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Per group: every statistic of the metrics report as flat columns.
 
@@ -210,8 +216,10 @@ def evaluation(
     roc_auc, log_loss, actual_response_rate.
     """
     keys = _keys(keys)
-    counts = label_value_counts(scored, label, keys)
-    summary = summary_from_counts(counts, keys)
+    counts = label_value_counts(scored, label, keys, extra_sums=extra_sums)
+    if with_auc:
+        counts = session.materialize(counts, "label-counts")
+    summary = summary_from_counts(counts, keys, list(extra_sums or {}))
     n = F.col("row_count")
     labelled = F.col("evaluation_rows")
     has_labels = labelled > 0
@@ -236,6 +244,7 @@ def evaluation(
         "negatives",
         F.when(both, -F.col("log_likelihood") / labelled.cast("double")).alias("log_loss"),
         F.when(has_labels, _safe_ratio(F.col("positives"), labelled)).alias("actual_response_rate"),
+        *[F.col(c) for c in (extra_sums or {})],
     ).withColumns(classification_columns())
     if with_auc:
         auc = roc_auc_from_counts(counts, keys).select(*keys, "roc_auc")

@@ -97,9 +97,9 @@ def champion_challenger_metrics(spark: SparkSession, source_dir: str) -> DataFra
     """Production against staging models on the same rows: ranking, calibration, classification, agreement."""
     models = _stage_models(spark, source_dir)
     long = scoring.score_models_long(inputs.feature_rows(spark, source_dir), models, [config.LABEL])
-    ev = metrics.evaluation(long, config.LABEL, ["model_id"])
-    agreement = long.groupBy("model_id").agg(F.avg(F.col("agrees_with_first").cast("double")).alias("agreement"))
-    out = ev.join(agreement, "model_id", "left")
+    agreeing = {"agreeing": F.col("agrees_with_first").cast("long")}
+    ev = metrics.evaluation(long, config.LABEL, ["model_id"], extra_sums=agreeing)
+    out = ev.withColumn("agreement", F.try_divide(F.col("agreeing").cast("double"), F.col("row_count").cast("double")))
     has_labels = F.col("evaluation_rows") > 0
     return out.select(
         "model_id",
@@ -224,29 +224,43 @@ def score_psi_by_month(spark: SparkSession, source_dir: str, baseline_month: str
 
 
 def metrics_psi(scored: DataFrame, baseline_month: str = "2025-07", floor_share: float = 0.0001) -> DataFrame:
-    """PSI per campaign month over the nine hundred-point score bands."""
+    """PSI per campaign month over the nine hundred-point score bands, in one aggregation.
+
+    Band counts per month come from one grouped pass; the baseline month's shares reach
+    every month through a window over the (small, one row per month) result.
+    """
+    from pyspark.sql import Window
+
     from scorewell.operators.validation import checked_label
 
+    bands = list(range(100, 1000, 100))
+    band = F.least((F.floor(F.col("score") / F.lit(100)) * F.lit(100)).cast("long"), F.lit(900))
     base = scored.where(F.col(config.DATE).isNotNull()).select(
         profiling.month_start(F.col(config.DATE)).alias("campaign_month_start"),
-        F.least((F.floor(F.col("score") / F.lit(100)) * F.lit(100)).cast("long"), F.lit(900)).alias("band"),
+        band.alias("band"),
         checked_label(F.col(config.LABEL)).alias("y"),
     )
-    counts = base.groupBy("campaign_month_start", "band").agg(F.count(F.lit(1)).alias("cnt"))
-    month_rows = counts.groupBy("campaign_month_start").agg(F.sum("cnt").alias("rows"))
-    bands = month_rows.select("campaign_month_start", "rows", F.explode(F.sequence(F.lit(100), F.lit(900), F.lit(100))).alias("band"))
-    full = bands.join(counts.withColumn("band", F.col("band").cast("int")), ["campaign_month_start", "band"], "left")
-    share = F.coalesce(F.col("cnt"), F.lit(0)).cast("double") / F.col("rows").cast("double")
-    full = full.withColumn("share", F.when(share == 0.0, F.lit(floor_share)).otherwise(share))
-    baseline_start = dt.date.fromisoformat(baseline_month + "-01")
-    baseline = full.where(F.col("campaign_month_start") == F.lit(baseline_start)).select(
-        "band", F.col("share").alias("expected")
-    )
-    joined = full.join(F.broadcast(baseline), "band", "left")
-    term = (F.col("share") - F.col("expected")) * F.log(F.col("share") / F.col("expected"))
-    return joined.groupBy("campaign_month_start").agg(F.first("rows").alias("rows"), F.sum(term).alias("psi")).select(
-        "campaign_month_start", F.col("rows").cast("long"), "psi"
+    wide = base.groupBy("campaign_month_start").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.col("y")).alias("__labelled"),
+        *[F.count_if(F.col("band") == F.lit(b)).alias(f"__b{b}") for b in bands],
     )
+    everything = Window.partitionBy()
+    is_base = F.col("campaign_month_start") == F.lit(dt.date.fromisoformat(baseline_month + "-01"))
+
+    def share(c):
+        raw = F.col(c).cast("double") / F.col("rows").cast("double")
+        return F.when(raw == 0.0, F.lit(floor_share)).otherwise(raw)
+
+    terms = []
+    for b in bands:
+        a = share(f"__b{b}")
+        e = F.max(F.when(is_base, share(f"__b{b}"))).over(everything)
+        terms.append((a - e) * F.log(a / e))
+    psi = terms[0]
+    for t in terms[1:]:
+        psi = psi + t
+    return wide.select("campaign_month_start", F.col("rows").cast("long"), psi.alias("psi"))
 
 
 def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -41,3 +41,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write `df` once as Parquet below the checkpoint root and return it read back.
+
+    Used where a plan branches (for example a table feeding both a running sum and a
+    join back onto it): every branch then reads the written table instead of recomputing
+    the scan and scoring beneath it. The written table also cuts the lineage, so a lost
+    executor never forces a recomputation from the source.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -153,8 +153,11 @@ def tree_terminal_sql(tree: dict[int, Node], columns: dict[str, str] | None = No
     return sql, ends
 
 
-def tree_missing_mask_sql(tree: dict[int, Node], columns: dict[str, str] | None = None) -> str:
-    """Bit d set when the split at depth d of the row's path sent it right for a missing value."""
+def tree_missing_mask_sql(tree: dict[int, Node], columns: dict[str, str] | None = None, bits: int = 62) -> str:
+    """Bit d set when the split at depth d of the row's path sent it right for a missing value.
+
+    Only the first `bits` levels are tracked; deeper splits never set a bit.
+    """
     columns = columns or {}
 
     def leaf(node: Node | None) -> str:
@@ -167,7 +170,7 @@ def tree_missing_mask_sql(tree: dict[int, Node], columns: dict[str, str] | None
         else:
             col = columns.get(node.feature, quote(node.feature))
             missing = f"({col} IS NULL OR isnan({col}))"
-        bit = f"if({missing}, {1 << depth}L, 0L)" if depth < 62 else "0L"
+        bit = f"if({missing}, {1 << depth}L, 0L)" if depth < bits else "0L"
         right_mask = bit if right == "0L" else f"({bit} + {right})"
         if cond is None:
             return right_mask

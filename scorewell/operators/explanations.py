@@ -71,12 +71,11 @@ def explain(features: DataFrame, model: TreeModel, top: int = 3, key: str = conf
     Reason codes are the features with the largest positive contributions (they pushed
     the row towards responding), in decreasing order.
     """
-    walked, ends = scoring.leaf_columns(features, model)
-    counts_rows = (
-        walked.select(F.inline("__walks")).groupBy("tree_id", "end").agg(F.count(F.lit(1)).alias("rows")).collect()
-    )
+    from scorewell.operators.model_tables import walk_counts
+
+    walk, ends = walk_counts(features, model)
     counts: dict[int, dict[int, int]] = {}
-    for r in counts_rows:
+    for r in walk.groupBy("tree_id", "end").agg(F.sum("rows").alias("rows")).collect():
         counts.setdefault(int(r["tree_id"]), {})[int(r["end"])] = int(r["rows"])
 
     bias = model.base_margin
@@ -94,7 +93,9 @@ def explain(features: DataFrame, model: TreeModel, top: int = 3, key: str = conf
     scored = scoring.score_dataframe(features, model)
     walked2, _ = scoring.leaf_columns(scored, model)
     with_ends = walked2.select(
-        key, "prediction_margin", *[F.col("__walks").getItem(i).getField("end").alias(end_cols[t]) for i, t in enumerate(model.tree_ids)]
+        key,
+        "prediction_margin",
+        *[scoring.unpack_walk(F.col(scoring.walk_column(i)))[0].alias(end_cols[t]) for i, t in enumerate(model.tree_ids)],
     )
     names = sorted(per_feature)
     contrib = {f: F.expr(" + ".join(per_feature[f])) for f in names}

@@ -334,18 +334,10 @@ def score_distribution(scored: DataFrame) -> DataFrame:
 def classification_metrics(scored: DataFrame, label: str = config.LABEL) -> DataFrame:
     """Confusion cells, accuracy, precision, recall and F1 over labelled rows."""
     counts = label_value_counts(scored, label)
-    s = summary_from_counts(counts).withColumns(classification_columns())
-    return s.select(
-        "evaluation_rows",
-        "true_negative",
-        "false_positive",
-        "false_negative",
-        "true_positive",
-        "accuracy",
-        "precision",
-        "recall",
-        "f1",
-    )
+    cells = ["evaluation_rows", "true_negative", "false_positive", "false_negative", "true_positive"]
+    s = summary_from_counts(counts).withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in cells})
+    s = s.withColumns(classification_columns())
+    return s.select(*cells, "accuracy", "precision", "recall", "f1")
 
 
 def roc_auc(scored: DataFrame, label: str = config.LABEL, keys: list[str] | None = None) -> DataFrame:
@@ -358,7 +350,7 @@ def log_loss(scored: DataFrame, label: str = config.LABEL) -> DataFrame:
     s = summary_from_counts(label_value_counts(scored, label))
     both = (F.col("positives") > 0) & (F.col("negatives") > 0)
     return s.select(
-        "evaluation_rows",
+        F.coalesce(F.col("evaluation_rows"), F.lit(0)).cast("long").alias("evaluation_rows"),
         F.when(both, -F.col("log_likelihood") / F.col("evaluation_rows").cast("double")).alias("log_loss"),
     )
 

@@ -30,12 +30,14 @@ def _spark(df: DataFrame) -> SparkSession:
 def walk_counts(features: DataFrame, model: TreeModel, with_missing_mask: bool = False) -> tuple[DataFrame, dict]:
     """Rows per (tree_id, end, mask) over all input rows, and the model's path ends."""
     walked, ends = scoring.leaf_columns(features, model, with_missing_mask)
-    counts = (
-        walked.select(F.inline("__walks"))
-        .groupBy("tree_id", "end", "mask")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    return counts, ends
+    tree_ids = F.array(*[F.lit(t) for t in model.tree_ids])
+    codes = F.array(*[F.col(scoring.walk_column(i)) for i in range(len(model.tree_ids))])
+    exploded = walked.select(F.posexplode(codes).alias("pos", "code"))
+    counts = exploded.groupBy("pos", "code").agg(F.count(F.lit(1)).alias("rows"))
+    end, mask = scoring.unpack_walk(F.col("code"))
+    return counts.select(
+        F.element_at(tree_ids, F.col("pos") + 1).alias("tree_id"), end.alias("end"), mask.alias("mask"), "rows"
+    ), ends
 
 
 def _ends_frame(spark: SparkSession, model: TreeModel, ends: dict) -> DataFrame:

@@ -166,9 +166,8 @@ def feature_profile(features: DataFrame, names: list[str] | None = None) -> Data
     """
     names = names or config.MODEL_FEATURES
     types = {f.name: f.dataType for f in features.schema.fields}
-    pairs = [
-        F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in names
-    ]
+    # Features travel as small integer ids through the shuffle; names are attached at the end.
+    pairs = [F.struct(F.lit(i).cast("short").alias("feature"), F.col(n).cast("double").alias("value")) for i, n in enumerate(names)]
     long = features.select(F.inline(F.array(*pairs)))
     by_value = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
     valid = F.col("value").isNotNull() & ~F.isnan(F.col("value"))
@@ -185,8 +184,9 @@ def feature_profile(features: DataFrame, names: list[str] | None = None) -> Data
         F.count(F.when(valid, F.lit(1))).alias("distinct_values"),
     )
     del types
+    name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("feature").cast("int") + 1)
     return out.select(
-        "feature",
+        name_of.alias("feature"),
         F.col("rows").cast("long"),
         F.col("nulls").cast("long"),
         F.col("nans").cast("long"),

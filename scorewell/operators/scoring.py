@@ -92,16 +92,28 @@ def _feature_columns(df: DataFrame, model: TreeModel) -> tuple[DataFrame, dict[s
     return (df.withColumns(temps) if temps else df), columns, list(temps)
 
 
+# Upper bound on partitions for the no-shuffle `coalesce` that separates the per-tree
+# columns from their sum; it is far above any real partition count, so no data moves.
+_KEEP_PARTITIONS = 1 << 30
+
+
 def margin_column(df: DataFrame, model: TreeModel, name: str = "prediction_margin") -> tuple[DataFrame, list[str]]:
     """Add the ensemble margin as `name`: the base margin plus each tree's leaf value, in tree order.
 
-    The whole ensemble is one expression, so Catalyst sees a single projection. Its
-    generated code is large; with `spark.sql.codegen.hugeMethodLimit=8000` Spark compiles
-    it as split, JIT-friendly methods instead of one oversized stage method.
-    Returns the frame and the temporary columns to drop afterwards.
+    Each tree becomes its own column, so Spark compiles it into its own small method
+    (JIT-friendly, cheap to compile) instead of one oversized expression. A `coalesce`
+    to more partitions than exist moves no data but keeps the optimizer from folding the
+    tree columns back into the sum. Returns the frame and the temporary columns to drop.
     """
     df, columns, temps = _feature_columns(df, model)
-    return df.withColumn(name, F.expr(trees.margin_sql(model, columns))), temps
+    tree_cols = {f"__scorewell_t{i}": F.expr(trees.tree_value_sql(model.trees[t], columns)) for i, t in enumerate(model.tree_ids)}
+    total = F.expr(trees.double_literal(model.base_margin))
+    for c in tree_cols:
+        total = total + F.col(c)
+    staged = df.withColumns(tree_cols) if tree_cols else df
+    if tree_cols and not staged.isStreaming:
+        staged = staged.coalesce(_KEEP_PARTITIONS)
+    return staged.withColumn(name, total), temps + list(tree_cols)
 
 
 def probability_from_margin(margin: Column) -> Column:
@@ -158,25 +170,42 @@ def score_with_registry(
     return score_dataframe(df, load_model(registry, nodes, model_id), threshold)
 
 
+# Path-end codes pack (end, missing mask) into one long; masks keep the first MASK_BITS levels.
+MASK_BITS = 31
+
+
 def leaf_columns(df: DataFrame, model: TreeModel, with_missing_mask: bool = False):
-    """Per row and tree, which path end the row reaches (and optionally its missing-value mask).
+    """Per row, one packed code column per tree: the path end reached and, optionally, its missing mask.
 
-    Returns `(frame with an array column "__walks" of struct(tree_id, end, mask), ends)`,
-    where `ends[tree_id][end]` is `(leaf_node_id or None, path splits)`.
+    Returns `(frame with bigint columns "__walk<i>" in tree order, ends)`, where
+    `ends[tree_id][end]` is `(leaf_node_id or None, path splits)`. A code is
+    `end << MASK_BITS | mask`; `unpack_walk` splits it again. One column per tree lets
+    Spark compile each tree as its own small method; consumers that explode the codes
+    read the columns directly, so the per-tree expressions are never merged back into one.
     """
     df, columns, temps = _feature_columns(df, model)
-    structs = []
+    codes = {}
     ends = {}
-    for t in model.tree_ids:
+    for i, t in enumerate(model.tree_ids):
         sql, tree_ends = trees.tree_terminal_sql(model.trees[t], columns)
         ends[t] = tree_ends
-        mask = trees.tree_missing_mask_sql(model.trees[t], columns) if with_missing_mask else "0L"
-        structs.append(f"named_struct('tree_id', {t}, 'end', {sql}, 'mask', {mask})")
-    walks = F.expr("array(" + ", ".join(structs) + ")") if structs else F.array()
-    out = df.withColumn("__walks", walks)
+        code = f"shiftleft(CAST({sql} AS BIGINT), {MASK_BITS})"
+        if with_missing_mask:
+            code = f"({code} | ({trees.tree_missing_mask_sql(model.trees[t], columns, MASK_BITS)}))"
+        codes[walk_column(i)] = F.expr(code)
+    out = df.withColumns(codes) if codes else df
     return out.drop(*temps), ends
 
 
+def walk_column(i: int) -> str:
+    return f"__walk{i}"
+
+
+def unpack_walk(code) -> tuple:
+    """(end, mask) columns of a packed path-end code column."""
+    return F.shiftright(code, MASK_BITS).cast("int"), code.bitwiseAND(F.lit((1 << MASK_BITS) - 1))
+
+
 def score_models_long(df: DataFrame, models: list[TreeModel], keep: list[str], threshold: float = config.DEFAULT_THRESHOLD) -> DataFrame:
     """Score every row with each model in one projection, then emit one row per (row, model).
 

@@ -65,7 +65,9 @@ def _expected_values(tree: dict, ends: list, counts: dict[int, int]) -> tuple[fl
     return root, credits
 
 
-def explain(features: DataFrame, model: TreeModel, top: int = 3, key: str = config.KEY) -> DataFrame:
+def explain(
+    features: DataFrame, model: TreeModel, top: int = 3, key: str = config.KEY, keep: list[str] | None = None
+) -> DataFrame:
     """Per row: margin, bias, a map of feature contributions and the `top` reason codes.
 
     Reason codes are the features with the largest positive contributions (they pushed
@@ -92,8 +94,10 @@ def explain(features: DataFrame, model: TreeModel, top: int = 3, key: str = conf
 
     scored = scoring.score_dataframe(features, model)
     walked2, _ = scoring.leaf_columns(scored, model)
+    keep = list(keep or [])
     with_ends = walked2.select(
         key,
+        *keep,
         "prediction_margin",
         *[scoring.unpack_walk(F.col(scoring.walk_column(i)))[0].alias(end_cols[t]) for i, t in enumerate(model.tree_ids)],
     )
@@ -102,6 +106,7 @@ def explain(features: DataFrame, model: TreeModel, top: int = 3, key: str = conf
     pairs = F.array(*[F.struct(contrib[f].alias("value"), F.lit(f).alias("feature")) for f in names])
     out = with_ends.select(
         key,
+        *keep,
         "prediction_margin",
         F.lit(bias).alias("bias"),
         F.map_from_arrays(F.array(*[F.lit(f) for f in names]), F.array(*[contrib[f] for f in names])).alias("contributions"),
@@ -115,4 +120,4 @@ def explain(features: DataFrame, model: TreeModel, top: int = 3, key: str = conf
             F.when(positive, item.getField("feature")).alias(f"reason_{k + 1}"),
             F.when(positive, item.getField("value")).alias(f"contribution_{k + 1}"),
         ]
-    return out.select(key, "prediction_margin", "bias", "contributions", *reasons)
+    return out.select(key, *keep, "prediction_margin", "bias", "contributions", *reasons)

@@ -454,3 +454,28 @@ def score_explanations(spark: SparkSession, source_dir: str, top: int = 3) -> Da
 
     feats = inputs.feature_rows(spark, source_dir)
     return explanations.explain(feats, _production(spark, source_dir), top)
+
+
+def reason_code_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each feature is a scored row's first reason code, per cleaned segment.
+
+    Rows without a positive contribution have no first reason and count under a null
+    feature; shares are of the segment's rows.
+    """
+    from pyspark.sql import Window
+
+    from scorewell.operators import explanations
+
+    feats = inputs.feature_rows(spark, source_dir)
+    explained = explanations.explain(feats.withColumn("__segment", F.col("customer_segment")), _production(spark, source_dir), 1, keep=["__segment"])
+    counts = explained.groupBy(F.col("__segment").alias("customer_segment"), F.col("reason_1").alias("feature")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("contribution_1").alias("mean_contribution")
+    )
+    per_segment = Window.partitionBy("customer_segment")
+    return counts.select(
+        "customer_segment",
+        "feature",
+        "rows",
+        (F.col("rows").cast("double") / F.sum("rows").over(per_segment).cast("double")).alias("share"),
+        "mean_contribution",
+    )

@@ -165,7 +165,6 @@ def feature_profile(features: DataFrame, names: list[str] | None = None) -> Data
     values collapse map-side before the exact distinct count.
     """
     names = names or config.MODEL_FEATURES
-    types = {f.name: f.dataType for f in features.schema.fields}
     # Features travel as small integer ids through the shuffle; names are attached at the end.
     pairs = [F.struct(F.lit(i).cast("short").alias("feature"), F.col(n).cast("double").alias("value")) for i, n in enumerate(names)]
     long = features.select(F.inline(F.array(*pairs)))
@@ -183,7 +182,6 @@ def feature_profile(features: DataFrame, names: list[str] | None = None) -> Data
         ).alias("mean_value"),
         F.count(F.when(valid, F.lit(1))).alias("distinct_values"),
     )
-    del types
     name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("feature").cast("int") + 1)
     return out.select(
         name_of.alias("feature"),
@@ -200,7 +198,6 @@ def feature_profile(features: DataFrame, names: list[str] | None = None) -> Data
 def feature_drift_by_month(features: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Per campaign month and model feature: rows, share missing (null or NaN) and mean of the rest."""
     names = names or config.MODEL_FEATURES
-    types = {f.name: f.dataType for f in features.schema.fields}
     dated = features.where(F.col(config.DATE).isNotNull()).withColumn("campaign_month_start", month_start(F.col(config.DATE)))
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, n in enumerate(names):
@@ -214,7 +211,6 @@ def feature_drift_by_month(features: DataFrame, names: list[str] | None = None)
         [(n, {"missing": F.col(f"__m{i}"), "mean_value": F.col(f"__v{i}")}) for i, n in enumerate(names)],
         "feature",
     )
-    del types
     return long.select(
         "campaign_month_start",
         "feature",
@@ -272,9 +268,3 @@ def segment_response_rates(features: DataFrame) -> DataFrame:
         "positives",
         F.try_divide(F.col("positives").cast("double"), F.col("labelled_rows").cast("double")).alias("response_rate"),
     )
-
-
-def label_columns_summary(features: DataFrame) -> DataFrame:
-    """Labelled and positive row counts (helper for response tables)."""
-    y = clean_label(F.col(config.LABEL).cast("double"))
-    return features.agg(F.count_if(y.isin(0.0, 1.0)).alias("labelled_rows"), F.count_if(y == 1.0).alias("positives"))

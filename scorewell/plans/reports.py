@@ -399,9 +399,6 @@ def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- mixed sources
 
 
-UNION_NUMERIC = config.NUMERIC_COLUMNS
-
-
 def align_customer_source(df: DataFrame, source: str) -> DataFrame:
     """A customer table's 21 required columns under normalised names and common types."""
     norm = cleaning.normalize_column_names(df)

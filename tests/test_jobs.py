@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import raw_frame, raw_row
 from scorewell import config
 from scorewell.operators import dedup
-from scorewell.plans import feature_store, inputs, jobs
+from scorewell.plans import feature_store, jobs
 from scorewell.sources import files
 from test_scoring import two_tree_model
 

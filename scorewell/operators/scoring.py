@@ -28,24 +28,33 @@ def production_model_id(registry: DataFrame, stage: str = config.STAGE_PRODUCTIO
 
 def models_in_stages(registry: DataFrame, stages: list[str]) -> list[int]:
     """Ids of registry models in any of `stages`, in id order (the registry is small)."""
-    rows = registry.where(F.col("stage").isin(stages)).select("model_id").distinct().collect()
+    rows = registry.where(F.col("stage").isin(stages)).select("model_id").distinct().limit(MAX_REGISTRY_ROWS).collect()
     return sorted(int(r["model_id"]) for r in rows)
 
 
+# Safety bound on registry rows read to pick a model; a registry holds few models.
+MAX_REGISTRY_ROWS = 100_000
+
+
 def load_model(registry: DataFrame, nodes: DataFrame, model_id: int | None = None) -> TreeModel:
-    """Read one model's registry row and node table; default is the production model."""
-    if model_id is None:
-        model_id = production_model_id(registry)
-    reg = registry.where(F.col("model_id") == F.lit(model_id)).limit(2).collect()
+    """Read one model's registry row and node table; default is the production model.
+
+    The registry is small and read once; the node table is read with the model id pushed
+    down to the scan, and at most `trees.MAX_NODES` nodes are accepted.
+    """
+    wanted = F.col("stage") == config.STAGE_PRODUCTION if model_id is None else F.col("model_id") == F.lit(model_id)
+    reg = registry.where(wanted).limit(MAX_REGISTRY_ROWS).collect()
     if len(reg) != 1:
-        raise ValueError(f"Model {model_id} is not in the model registry")
+        what = f"model {model_id}" if model_id is not None else f"a single {config.STAGE_PRODUCTION} model"
+        raise ValueError(f"Expected {what} in the model registry, found {len(reg)} rows")
     r = reg[0].asDict()
+    model_id = int(r["model_id"])
     cols = ["tree_id", "node_id", "feature", "threshold", "left_id", "right_id", "leaf_value"]
     node_rows = nodes.where(F.col("model_id") == F.lit(model_id)).select(*cols).limit(trees.MAX_NODES + 1).collect()
     if len(node_rows) > trees.MAX_NODES:
         raise ValueError(f"Model {model_id} has more than {trees.MAX_NODES} nodes")
     model = TreeModel(
-        model_id=int(model_id),
+        model_id=model_id,
         base_score=float(r["base_score"]),
         feature_names=list(r.get("feature_names") or []),
         name=r.get("model_name"),

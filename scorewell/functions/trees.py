@@ -1,13 +1,13 @@
 """Turn a tree-ensemble node table into native Spark SQL expressions.
 
 A model is small, bounded data (trees x nodes), so it is collected once and compiled
-into one `CASE WHEN` expression per tree. Rows are then scored by generated JVM code
-inside the scan's stage: no Python runs per row and no shuffle is needed.
+into one nested `if(x < t, left, right)` expression per tree. Rows are then scored by
+generated JVM code: no Python runs per row and no shuffle is needed.
 
 Routing rule: a row goes left when its feature value is present and strictly below the
 threshold, compared as doubles; null and NaN go right. Writing every split as
 `x < t` with the left child first gives exactly that, because `NULL < t` is null and
-`NaN < t` is false in Spark, and both fall through to `ELSE`.
+`NaN < t` is false in Spark, and both take the right branch.
 
 Defects in a node table (a missing child, a split without a feature, a leaf without a
 value, a cycle) never raise here: a split whose feature or threshold is null sends rows

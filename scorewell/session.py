@@ -23,14 +23,13 @@ def _is_local(spark: SparkSession) -> bool:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set for a local session when unset."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_KEY} to a shared folder before running jobs on a cluster")
         root = tempfile.mkdtemp(prefix="scorewell-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 

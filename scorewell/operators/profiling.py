@@ -94,9 +94,7 @@ def required_column_check(tables: dict[str, DataFrame]) -> DataFrame:
 
     Reads only the schemas; the result is built from metadata, not data.
     """
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
+    spark = next(iter(tables.values())).sparkSession
     rows = []
     for name, df in tables.items():
         have = {cleaning.normalized_name(c) for c in df.columns}

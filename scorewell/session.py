@@ -8,7 +8,6 @@ fresh folder of its own; a cluster session without it is an error.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -35,11 +34,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root for one run's outputs."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, f"scorewell-{purpose}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    root = checkpoint_root(spark).rstrip("/")
+    # Spark's writers create the folder; nothing is created here, so any file system works.
+    return f"{root}/scorewell-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:

@@ -1,7 +1,7 @@
 """Names, bounds and fixed texts shared by the whole library.
 
-The column lists and bounds below define the customer-response model's input
-contract: which raw columns a customer table must carry, which 38 features the
+The column lists and bounds below define what the customer-response model needs as
+input: which raw columns a customer table must carry, which 38 features the
 tree ensemble reads, and the fixed caps applied to money amounts.
 """
 

@@ -116,11 +116,13 @@ def margin_column(df: DataFrame, model: TreeModel, name: str = "prediction_margi
     tree columns back into the sum. Returns the frame and the temporary columns to drop.
     """
     df, columns, temps = _feature_columns(df, model)
-    tree_cols = {f"__scorewell_t{i}": F.expr(trees.tree_value_sql(model.trees[t], columns)) for i, t in enumerate(model.tree_ids)}
+    tree_sql = {f"__scorewell_t{i}": trees.tree_value_sql(model.trees[t], columns) for i, t in enumerate(model.tree_ids)}
     total = F.expr(trees.double_literal(model.base_margin))
-    for c in tree_cols:
+    for c in tree_sql:
         total = total + F.col(c)
-    staged = df.withColumns(tree_cols) if tree_cols else df
+    # One call hands all tree expressions to Spark's parser at once.
+    staged = df.selectExpr("*", *[f"{sql} AS `{name}`" for name, sql in tree_sql.items()]) if tree_sql else df
+    tree_cols = tree_sql
     if tree_cols and not staged.isStreaming:
         staged = staged.coalesce(_KEEP_PARTITIONS)
     return staged.withColumn(name, total), temps + list(tree_cols)
@@ -190,8 +192,8 @@ def leaf_columns(df: DataFrame, model: TreeModel, with_missing_mask: bool = Fals
         code = f"shiftleft(CAST({sql} AS BIGINT), {MASK_BITS})"
         if with_missing_mask:
             code = f"({code} | ({trees.tree_missing_mask_sql(model.trees[t], columns, MASK_BITS)}))"
-        codes[walk_column(i)] = F.expr(code)
-    out = df.withColumns(codes) if codes else df
+        codes[walk_column(i)] = code
+    out = df.selectExpr("*", *[f"{sql} AS `{name}`" for name, sql in codes.items()]) if codes else df
     return out.drop(*temps), ends
 
 

@@ -147,3 +147,15 @@ def test_feature_store_merges_in_any_batching(spark, workdir):
     assert a == b
     got = {r["customer_id"]: r for r in a}
     assert got[1]["f"] == 2.0 and got[1]["versions_seen"] == 3 and got[2]["versions_seen"] == 1
+
+
+def test_recovery_drill_leaves_one_clean_run(spark, sf_small, workdir):
+    from scorewell.sources import tables
+
+    out = {r["dataset"]: r["row_count"] for r in jobs.rerun_after_stop(spark, sf_small, "2026-01-05", workdir).collect()}
+    raw = tables.campaign_customers(spark, sf_small)
+    extracted = raw.where(F.col("CUSTOMER_ID").isNotNull()).count()
+    customers = raw.where(F.col("CUSTOMER_ID").isNotNull()).select("CUSTOMER_ID").distinct().count()
+    assert out == {"raw": extracted, "features": customers, "scored": customers, "metrics": 1}
+    leftovers = [n for n in os.listdir(os.path.join(workdir, "features")) if n.startswith("run_date=") and n != "run_date=2026-01-05"]
+    assert leftovers == []

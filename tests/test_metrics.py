@@ -172,3 +172,25 @@ def test_multi_model_scoring_agreement(spark):
     first = {r["customer_id"]: r["prediction"] for r in scoring.score_dataframe(df, m1).collect()}
     for r in long.where(F.col("model_id") == m2.model_id).collect():
         assert r["agrees_with_first"] == (r["prediction"] == first[r["customer_id"]])
+
+
+def test_monitoring_reports_on_small_tables(spark, sf_small):
+    from scorewell.plans import reports
+
+    scored = reports.score_rows(spark, sf_small)
+    n = scored.count()
+    bands = reports.score_band_summary(spark, sf_small).collect()
+    assert sum(r["rows"] for r in bands) == n
+    assert all(r["band_low"] in range(100, 1000, 100) for r in bands)
+    psi = {str(r["campaign_month_start"]): r["psi"] for r in reports.score_psi_by_month(spark, sf_small).collect()}
+    assert psi["2025-07-01"] == pytest.approx(0.0, abs=1e-12)
+    assert all(v >= -1e-12 for v in psi.values())
+    feats = reports.feature_rows(spark, sf_small).where(F.col("campaign_date").isNotNull())
+    exact = {
+        r["m"]: r["c"]
+        for r in feats.groupBy(F.trunc("campaign_date", "month").alias("m")).agg(F.countDistinct("customer_id").alias("c")).collect()
+    }
+    for r in reports.approx_distinct_customers(spark, sf_small).collect():
+        assert abs(r["customers_estimate"] - exact[r["campaign_month_start"]]) <= 0.05 * exact[r["campaign_month_start"]]
+    lift = reports.decile_lift(spark, sf_small).orderBy("decile").collect()
+    assert lift[-1]["cumulative_gain"] == pytest.approx(1.0)

@@ -194,3 +194,21 @@ def test_monitoring_reports_on_small_tables(spark, sf_small):
         assert abs(r["customers_estimate"] - exact[r["campaign_month_start"]]) <= 0.05 * exact[r["campaign_month_start"]]
     lift = reports.decile_lift(spark, sf_small).orderBy("decile").collect()
     assert lift[-1]["cumulative_gain"] == pytest.approx(1.0)
+
+
+def test_multi_source_and_multi_model_laws(spark, sf_small):
+    from scorewell.plans import reports
+
+    cols = ["customer_id", "prediction_margin", "probability", "prediction", "score"]
+    base = sorted(map(tuple, reports.score_rows(spark, sf_small).select(*cols).collect()))
+    mixed = reports.score_mixed_sources(spark, sf_small)
+    assert sorted(map(tuple, mixed.where(F.col("source") == "campaign_customers").select(*cols).collect())) == base
+    every = reports.score_all_models(spark, sf_small)
+    prod = every.groupBy("model_id").count().collect()
+    assert all(r["count"] == len(base) for r in prod)
+    ids = [r["model_id"] for r in prod]
+    matches = [m for m in ids if sorted(map(tuple, every.where(F.col("model_id") == m).select(*cols).collect())) == base]
+    assert len(matches) == 1
+    cc = {r["model_id"]: r for r in reports.champion_challenger_metrics(spark, sf_small).collect()}
+    assert cc[matches[0]]["agreement"] == 1.0
+    assert all(0.0 <= r["agreement"] <= 1.0 for r in cc.values())

@@ -1,0 +1 @@
+"""Column expressions: cleaning, the derived features and the tree-ensemble compiler."""

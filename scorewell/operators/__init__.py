@@ -1,0 +1 @@
+"""DataFrame operators: scoring, evaluation, profiling, model checks, reason codes, sketches."""

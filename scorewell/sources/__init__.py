@@ -1,0 +1 @@
+"""Table readers, dated snapshots, recursive Parquet input, report and run-log sinks."""

@@ -28,8 +28,12 @@ ORDER = 5
 DISCOUNT = 0.75
 #: Character runs in a model at most; the most frequent stay.
 CAPACITY = 2_000_000
-#: Documents used to turn word evidence into a probability.
+#: Documents used to find the cut between the classes.
 CALIBRATION_ROWS = 20_000
+#: The score at the cut between the classes, and how steeply scores rise there.
+DECISION, SLOPE = 0.7, 4.0
+#: The cut where labels of one class are missing.
+USUAL_CUT = 1.2
 
 
 def character_runs(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -103,12 +107,11 @@ def word_evidence(spellings: pa.Array, names: pa.Array, ratios: np.ndarray) -> n
 
 @dataclass
 class ToxicityModel:
-    """Evidence per character run, and the curve that turns a text's evidence into a probability."""
+    """Evidence per character run, and the evidence from which a text counts as toxic."""
 
     names: pa.Array
     ratios: np.ndarray
-    slope: float
-    middle: float
+    cut: float
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Mean evidence of the two most telling words of each text; a missing word counts 0."""
@@ -123,30 +126,27 @@ class ToxicityModel:
         return np.bincount(text[place < 2], value[place < 2], len(texts)) / 2
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * (self.evidence(texts) - self.middle), -30, 30)))
+        return 1 / (1 + np.exp(-SLOPE * (self.evidence(texts) - self.cut)) * (1 / DECISION - 1))
 
 
-def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of a logistic curve between the classes, both weighted alike."""
-    slope, shift = 5.0, -5.0
-    if 0 < toxic.sum() < len(toxic):
-        weight = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (toxic == 0).sum()))
-        design = np.column_stack([evidence, np.ones(len(evidence))])
-        beta, ridge = np.zeros(2), np.diag([1e-3, 1e-6])
-        for _ in range(50):
-            p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-            hessian = design.T @ (design * (weight * p * (1 - p))[:, None]) + ridge
-            beta = beta + np.linalg.solve(hessian, design.T @ (weight * (toxic - p)) - ridge @ beta)
-        if beta[0] > 0:
-            slope, shift = beta
-    return float(slope), float(-shift / slope)
+def best_cut(evidence: np.ndarray, toxic: np.ndarray) -> float:
+    """The evidence that puts most texts on their side; the middle of the widest gap among equals."""
+    if not 0 < toxic.sum() < len(toxic):
+        return USUAL_CUT
+    order = np.argsort(evidence)
+    value, label = evidence[order], toxic[order]
+    right = np.cumsum(np.where(label == 0, 1, -1))[:-1] + toxic.sum()
+    gap = np.diff(value)
+    right[gap == 0] = -1
+    k = np.lexsort((gap, right))[-1] if len(gap) else 0
+    return float(value[k] + value[k + 1]) / 2
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """Train on all rows labelled 0 or 1; other labels are left out.
 
     A quarter of the rows, picked by a hash of the text and CALIBRATION_ROWS at most, sets the
-    curve; the rest is counted. The model keeps the CAPACITY most frequent character runs.
+    cut; the rest is counted. The model keeps the CAPACITY most frequent character runs.
     """
     rows = labelled.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), F.col(toxic).cast("int").alias("toxic"))
     rows = session.materialize(rows.where("toxic in (0, 1)"), "labelled")
@@ -158,14 +158,14 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic")
     least = counts.agg(F.percentile_approx("n", F.lit(surplus))).first()[0] if surplus else 0
     table = counts.where(F.col("n") > least).select("run", "ordinary", "toxic").toArrow().to_pandas()
     ratios = fit_ratios(table.sort_values("run", ignore_index=True))
-    model = ToxicityModel(pa.array(ratios.index, pa.string()), ratios.to_numpy(float), 1.0, 0.0)
+    model = ToxicityModel(pa.array(ratios.index, pa.string()), ratios.to_numpy(float), USUAL_CUT)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in words.blocks(batches, "text"):
             yield pa.RecordBatch.from_arrays([pa.array(model.evidence(block["text"])), block["toxic"]], ["evidence", "toxic"])
 
     sample = rows.where(held).limit(CALIBRATION_ROWS).mapInArrow(measure, "evidence double, toxic int").toArrow()
-    model.slope, model.middle = fit_curve(sample["evidence"].to_numpy(), sample["toxic"].to_numpy())
+    model.cut = best_cut(sample["evidence"].to_numpy(), sample["toxic"].to_numpy())
     return model
 
 

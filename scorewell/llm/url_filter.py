@@ -54,15 +54,15 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagated(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Trust and distrust of every host (host, kind, rank) from seeds of the same columns.
 
-    In each round a host passes DAMPING of its rank on, split by its links; a seed alone keeps rank 1.
+    In each round a host hands DAMPING of its trust to the hosts it links to, split by its links,
+    and takes on DAMPING of their distrust in the same shares. A seed alone keeps its rank.
     """
     session.checkpoint_root(seeds.sparkSession)
-    forward = links.select(F.lit("trust").alias("kind"), "source", "target", "n")
-    backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "n")
-    steps = forward.unionByName(backward)
-    totals = steps.groupBy("kind", "source").agg(F.sum("n").alias("total"))
-    share = (DAMPING * F.col("n") / F.col("total")).alias("share")
-    steps = steps.join(totals, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", share).checkpoint()
+    totals = links.groupBy("source").agg(F.sum("n").alias("total"))
+    shares = links.join(totals, "source").withColumn("share", DAMPING * F.col("n") / F.col("total"))
+    forward = shares.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target", "share")
+    backward = shares.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("target"), "share")
+    steps = forward.unionByName(backward).checkpoint()
     seeds = seeds.where("rank > 0").checkpoint()
     ranks = seeds
     for _ in range(0 if steps.isEmpty() else ROUNDS):

@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 from scorewell import config
 
 # Dates are accepted only in this exact shape; the cast then rejects impossible days.
-ISO_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# A decimal number; casts alone would also read suffixes such as 5f or 700d.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def normalized_name(name: str) -> str:
@@ -67,7 +69,8 @@ def as_double(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DoubleType):
         return c
     if isinstance(data_type, T.StringType):
-        return F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("double")
+        text = F.regexp_replace(c, r"^\s+|\s+$", "")
+        return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     return c.try_cast("double")
 
 

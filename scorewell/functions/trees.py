@@ -20,10 +20,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-# Limits that keep a compiled model's expression bounded; real ensembles are far smaller.
-MAX_NODES = 200_000
-MAX_DEPTH = 64
-
 
 @dataclass(frozen=True)
 class Node:
@@ -89,7 +85,7 @@ def quote(name: str) -> str:
 
 def _walk(tree: dict[int, Node], node_id: int | None, depth: int, on_leaf, on_split, path: frozenset) -> str:
     node = tree.get(node_id) if node_id is not None else None
-    if node is None or node_id in path or depth > MAX_DEPTH:
+    if node is None or node_id in path:
         return on_leaf(None)
     if node.is_leaf:
         return on_leaf(node)
@@ -138,7 +134,7 @@ def tree_terminal_sql(tree: dict[int, Node], columns: dict[str, str] | None = No
 
     def visit(node_id, depth, trail, seen) -> str:
         node = tree.get(node_id) if node_id is not None else None
-        if node is None or node_id in seen or depth > MAX_DEPTH or node.is_leaf:
+        if node is None or node_id in seen or node.is_leaf:
             ends.append((node.node_id if node is not None and node.is_leaf and node_id not in seen else None, trail))
             return str(len(ends) - 1)
         seen = seen | {node_id}
@@ -153,10 +149,10 @@ def tree_terminal_sql(tree: dict[int, Node], columns: dict[str, str] | None = No
     return sql, ends
 
 
-def tree_missing_mask_sql(tree: dict[int, Node], columns: dict[str, str] | None = None, bits: int = 62) -> str:
-    """Bit d set when the split at depth d of the row's path sent it right for a missing value.
+def tree_missing_mask_sql(tree: dict[int, Node], columns: dict[str, str] | None, first: int, bits: int) -> str:
+    """Bit d set when the split at depth `first` + d of the row's path sent it right for a missing value.
 
-    Only the first `bits` levels are tracked; deeper splits never set a bit.
+    Covers `bits` levels; deeper trees take several masks.
     """
     columns = columns or {}
 
@@ -170,8 +166,8 @@ def tree_missing_mask_sql(tree: dict[int, Node], columns: dict[str, str] | None
         else:
             col = columns.get(node.feature, quote(node.feature))
             missing = f"({col} IS NULL OR isnan({col}))"
-        bit = f"if({missing}, {1 << depth}L, 0L)" if depth < bits else "0L"
-        right_mask = bit if right == "0L" else f"({bit} + {right})"
+        bit = f"if({missing}, {1 << depth - first}L, 0L)" if first <= depth < first + bits else None
+        right_mask = right if bit is None else bit if right == "0L" else f"({bit} + {right})"
         if cond is None:
             return right_mask
         return f"if({cond}, {left}, {right_mask})"

@@ -2,12 +2,12 @@
 
 Each is one aggregation with fixed-size sketches or histograms, so memory does not
 grow with the data: `percentile_approx` for quantiles, HyperLogLog++ for distinct
-counts, and a fixed probability histogram per class for AUC.
+counts, and probability quantiles per class for AUC.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewell import config
@@ -44,29 +44,29 @@ def approx_distinct_by_month(raw: DataFrame, date: str = config.DATE, key: str =
     return out.select("campaign_month_start", "rows", F.greatest(F.col("customers_estimate"), F.lit(1)).cast("long").alias("customers_estimate"))
 
 
-def binned_auc(scored: DataFrame, label: str = config.LABEL, bins: int = 1 << 14) -> DataFrame:
-    """ROC AUC from per-class probability histograms; pairs in the same bin count half.
+def binned_auc(scored: DataFrame, label: str = config.LABEL, bins: int = 1000) -> DataFrame:
+    """ROC AUC from `bins` approximate quantiles of the probability per class, however crowded they are.
 
-    The error is at most half the share of (positive, negative) pairs that share a bin;
-    with 16384 bins over [0, 1] this stays far below 0.005 for any smooth score.
+    Each quantile stands for an equal share of its class, so the estimate is off by about 1 / bins.
     """
     y = checked_label(F.col(label))
-    b = F.least(F.floor(F.col("probability") * F.lit(float(bins))).cast("int"), F.lit(bins - 1))
-    hist = (
-        scored.select(b.alias("bin"), y.alias("y"))
-        .where(F.col("y").isNotNull())
-        .groupBy("bin")
-        .agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg"))
+    middles = F.array(*[F.lit((k + 0.5) / bins) for k in range(bins)])
+    p = F.col("p")
+
+    def quantiles(of: int):
+        return F.percentile_approx(F.when(F.col("y") == of, p), middles, 20 * bins)
+
+    sketch = scored.select(F.col("probability").alias("p"), y.alias("y")).agg(
+        F.count_if(F.col("y") == 1).alias("positives"),
+        F.count_if(F.col("y") == 0).alias("negatives"),
+        quantiles(1).alias("pos"),
+        quantiles(0).alias("neg"),
     )
-    below = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    with_below = hist.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    pairs = F.col("pos").cast("double") * (F.col("neg_below").cast("double") + F.lit(0.5) * F.col("neg").cast("double"))
-    agg = with_below.agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(pairs).alias("pairs"))
-    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
-    return agg.select(
-        F.coalesce(F.col("positives"), F.lit(0)).cast("long").alias("positives"),
-        F.coalesce(F.col("negatives"), F.lit(0)).cast("long").alias("negatives"),
-        F.when(both, F.col("pairs") / (F.col("positives").cast("double") * F.col("negatives").cast("double"))).alias(
-            "roc_auc_estimate"
-        ),
+    # Share of negative quantiles below each positive one, equal values counting half.
+    ahead = F.transform(
+        "pos",
+        lambda own: F.size(F.filter("neg", lambda other: other < own)) + 0.5 * F.size(F.filter("neg", lambda other: other == own)),
     )
+    total = F.aggregate(ahead, F.lit(0.0), lambda done, x: done + x)
+    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    return sketch.select("positives", "negatives", F.when(both, total / float(bins * bins)).alias("roc_auc_estimate"))

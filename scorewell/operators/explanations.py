@@ -93,13 +93,13 @@ def explain(
             per_feature.setdefault(f, []).append(f"element_at(array({values}), {end_cols[t]} + 1)")
 
     scored = scoring.score_dataframe(features, model)
-    walked2, _ = scoring.leaf_columns(scored, model)
+    walked2, _, codes = scoring.leaf_columns(scored, model)
     keep = list(keep or [])
     with_ends = walked2.select(
         key,
         *keep,
         "prediction_margin",
-        *[scoring.unpack_walk(F.col(scoring.walk_column(i)))[0].alias(end_cols[t]) for i, t in enumerate(model.tree_ids)],
+        *[scoring.unpack_walk(F.col(name))[0].alias(end_cols[t]) for name, t, _ in codes],
     )
     names = sorted(per_feature)
     contrib = {f: F.expr(" + ".join(per_feature[f])) for f in names}

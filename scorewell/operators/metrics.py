@@ -6,9 +6,9 @@ Design for scale: every report starts from one aggregation of the scored rows by
 collapses repeated values map-side, so a hot key or a repeated customer never reaches
 one task as raw rows. Rank-based metrics (AUC, KS, deciles) then need cumulative label
 counts over sorted probabilities; instead of one global window, probabilities are cut
-into fixed-width buckets: bucket totals (at most `BUCKETS` rows per group) get a running
-sum, and a window partitioned by (group, bucket) finishes the running count. All counts
-are exact; nothing is binned or sampled.
+into buckets of log-odds: the few bucket totals get a running sum, and a window partitioned
+by (group, bucket) finishes the running count. All counts are exact; nothing is binned or
+sampled.
 
 Labels are 0/1; null (and NaN) means unlabelled; any other value fails the job through
 `raise_error` inside the aggregation, with no extra pass.
@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewell import config, session
-from scorewell.operators.validation import checked_label
+from scorewell.operators.validation import checked_label, with_valid_labels
 
-# Fixed-width probability buckets used to split the running sums (probabilities lie in [0, 1]).
-BUCKETS = 1 << 16
+# Buckets per unit of log-odds that split the running sums.
+BUCKETS_PER_UNIT = 1 << 11
 
 _EPS = config.LOG_LOSS_EPS
 
@@ -92,13 +92,19 @@ def label_value_counts(
     )
 
 
+def probability_bucket(p: Column) -> Column:
+    """Ascending bucket of a probability by its log-odds, so that scores crowded near 0 or 1 still spread."""
+    odds = F.log(F.greatest(p, F.lit(1e-15))) - F.log(F.greatest(F.lit(1.0) - p, F.lit(1e-15)))
+    return F.floor(odds * F.lit(float(BUCKETS_PER_UNIT))).cast("long")
+
+
 def cumulative_by_probability(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per (keys, p): cnt, pos, neg and the counts of rows with a strictly lower probability.
 
     Adds pos_below, neg_below, cnt_below and the group totals total_pos, total_neg, total_rows.
     """
     keys = _keys(keys)
-    bucket = F.least(F.floor(F.col("p") * F.lit(float(BUCKETS))).cast("long"), F.lit(BUCKETS - 1))
+    bucket = probability_bucket(F.col("p"))
     by_p = session.materialize(
         counts.withColumn("bucket", bucket)
         .repartition(*[F.col(c) for c in keys + ["bucket"]])
@@ -144,10 +150,22 @@ def roc_auc_from_counts(counts: DataFrame, keys: list[str] | None = None) -> Dat
     Output: keys, positives, negatives, roc_auc (null unless both classes occur).
     """
     keys = _keys(keys)
-    cum = cumulative_by_probability(counts.where((F.col("pos") + F.col("neg")) > 0), keys)
-    pairs = F.col("pos").cast("double") * (F.col("neg_below").cast("double") + F.lit(0.5) * F.col("neg").cast("double"))
-    agg = cum.groupBy(*keys).agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(pairs).alias("pairs")
+    # Pairs inside a bucket come from a running count there; pairs across buckets need only
+    # the bucket totals, a few thousand rows.
+    bucket = [*keys, "bucket"]
+    labelled = counts.where((F.col("pos") + F.col("neg")) > 0).withColumn("bucket", probability_bucket(F.col("p")))
+    by_p = labelled.repartition(*bucket).groupBy(*bucket, "p").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+
+    def pairs(negatives_below: Column) -> Column:
+        return F.col("pos").cast("double") * negatives_below.cast("double")
+
+    below = Window.partitionBy(*bucket).orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    inside = by_p.withColumn("low", F.coalesce(F.sum("neg").over(below), F.lit(0)) + F.lit(0.5) * F.col("neg"))
+    totals = inside.groupBy(*bucket).agg(F.sum(pairs(F.col("low"))).alias("own"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    before = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    across = totals.withColumn("low", F.coalesce(F.sum("neg").over(before), F.lit(0)))
+    agg = across.groupBy(*keys).agg(
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(F.col("own") + pairs(F.col("low"))).alias("pairs")
     )
     both = (F.col("positives") > 0) & (F.col("negatives") > 0)
     auc = F.when(both, F.col("pairs") / (F.col("positives").cast("double") * F.col("negatives").cast("double")))
@@ -327,7 +345,7 @@ def metrics_report(scored: DataFrame, target_column: str | None = config.LABEL)
 
 def score_distribution(scored: DataFrame) -> DataFrame:
     """Score and probability statistics and the positive prediction rate over every row."""
-    report = metrics_report(scored, None)
+    report = metrics_report(with_valid_labels(scored), None)
     return report.select(*REPORT_FIELDS[:9])
 
 

@@ -13,6 +13,7 @@ Model-table reports (split counts, validation) read only the registry and node t
 from __future__ import annotations
 
 import sys
+from collections import Counter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,15 +29,22 @@ def _spark(df: DataFrame) -> SparkSession:
 
 
 def walk_counts(features: DataFrame, model: TreeModel, with_missing_mask: bool = False) -> tuple[DataFrame, dict]:
-    """Rows per (tree_id, end, mask) over all input rows, and the model's path ends."""
-    walked, ends = scoring.leaf_columns(features, model, with_missing_mask)
-    tree_ids = F.array(*[F.lit(t) for t in model.tree_ids])
-    codes = F.array(*[F.col(scoring.walk_column(i)) for i in range(len(model.tree_ids))])
-    exploded = walked.select(F.posexplode(codes).alias("pos", "code"))
+    """Rows per (tree_id, level, end, mask) over all input rows, and the model's path ends.
+
+    `level` is the first tree level that the mask covers; every row counts once per tree and level.
+    """
+    walked, ends, listed = scoring.leaf_columns(features, model, with_missing_mask)
+    tree_ids, levels = (F.array(*[F.lit(code[k]) for code in listed]) for k in (1, 2))
+    exploded = walked.select(F.posexplode(F.array(*[F.col(name) for name, _, _ in listed])).alias("pos", "code"))
     counts = exploded.groupBy("pos", "code").agg(F.count(F.lit(1)).alias("rows"))
     end, mask = scoring.unpack_walk(F.col("code"))
+    at = F.col("pos") + 1
     return counts.select(
-        F.element_at(tree_ids, F.col("pos") + 1).alias("tree_id"), end.alias("end"), mask.alias("mask"), "rows"
+        F.element_at(tree_ids, at).alias("tree_id"),
+        F.element_at(levels, at).alias("level"),
+        end.alias("end"),
+        mask.alias("mask"),
+        "rows",
     ), ends
 
 
@@ -110,7 +118,9 @@ def node_missing_routing(features: DataFrame, model: TreeModel) -> DataFrame:
         spark.createDataFrame(steps, "tree_id int, end int, node_id int, depth int, went_left boolean")
     )
     joined = counts.join(steps_df, ["tree_id", "end"])
-    missing_bit = F.expr("shiftright(mask, depth) & 1L") == 1
+    covered = (F.col("depth") >= F.col("level")) & (F.col("depth") < F.col("level") + scoring.MASK_BITS)
+    missing_bit = F.expr("shiftright(mask, depth - level) & 1L") == 1
+    joined = joined.where(covered)
     per_split = joined.groupBy("tree_id", "node_id").agg(
         F.sum("rows").alias("visits"),
         F.sum(F.when(F.col("went_left"), F.col("rows")).otherwise(0)).alias("went_left"),
@@ -176,79 +186,60 @@ _TREE_CHECK_SCHEMA = (
 
 
 def _check_tree(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Structural checks of one tree's node rows (a tree is small: bounded by the model)."""
-    model_id = int(pdf["model_id"].iloc[0])
-    tree_id = int(pdf["tree_id"].iloc[0])
+    """Count the nodes of one tree that break a rule (a tree is small: bounded by the model)."""
+    columns = ["node_id", "feature", "threshold", "left_id", "right_id", "leaf_value", "feature_listed"]
+    table = pdf[columns].astype(object).where(pdf[columns].notna(), None)
+    nodes: dict[int, tuple] = {}
     bad = set()
-    first_of = {}
-    for idx, row in pdf.iterrows():
-        nid = int(row["node_id"])
-        if nid in first_of:
-            bad.add(idx)
+    for node_id, *node in table.itertuples(index=False, name=None):
+        if node_id in nodes:
+            bad.add(node_id)
+        nodes.setdefault(node_id, tuple(node))
+    children = {n: {int(c) for c in node[2:4] if c is not None} for n, node in nodes.items()}
+    parents = Counter(c for kids in children.values() for c in kids)
+    for n, (feature, threshold, left, right, value, listed) in nodes.items():
+        if children[n]:
+            whole = None not in (feature, threshold, left, right) and value is None and listed
+            sound = whole and all(c in nodes and c != n for c in children[n])
         else:
-            first_of[nid] = idx
-    ids = set(first_of)
-
-    def present(v) -> bool:
-        return v is not None and not (isinstance(v, float) and pd.isna(v))
-
-    children: dict[int, list[int]] = {}
-    parents: dict[int, int] = {}
-    for nid, idx in first_of.items():
-        row = pdf.loc[idx]
-        feature, threshold = row["feature"], row["threshold"]
-        left, right, value = row["left_id"], row["right_id"], row["leaf_value"]
-        is_split = present(feature) or present(threshold) or present(left) or present(right)
-        if is_split:
-            ok = present(feature) and present(threshold) and present(left) and present(right) and not present(value)
-            ok = ok and bool(row["feature_listed"])
-            kids = [int(x) for x in (left, right) if present(x)]
-            ok = ok and all(k in ids and k != nid for k in kids) and len(set(kids)) == len(kids)
-            children[nid] = kids
-            for k in kids:
-                parents[k] = parents.get(k, 0) + 1
-        else:
-            ok = present(value)
-            children[nid] = []
-        if not ok:
-            bad.add(idx)
-    for nid, idx in first_of.items():
-        if nid != 0 and parents.get(nid, 0) != 1:
-            bad.add(idx)
-    # Walk from the root: nodes met twice on one path form a cycle; unreached nodes hang off one.
-    depth = 0
-    reached = set()
-    if 0 in ids:
-        stack = [(0, 0, frozenset())]
-        while stack:
-            nid, d, path = stack.pop()
-            if nid in path:
-                bad.add(first_of[nid])
-                continue
-            reached.add(nid)
-            kids = [k for k in children.get(nid, []) if k in ids]
-            if not kids:
-                depth = max(depth, d)
-            for k in kids:
-                stack.append((k, d + 1, path | {nid}))
-    for nid, idx in first_of.items():
-        if nid not in reached:
-            bad.add(idx)
-    problems = len(bad) + (0 if 0 in ids else 1)
-    leaves = int(pdf["leaf_value"].notna().sum())
-    return pd.DataFrame(
-        [
-            {
-                "model_id": model_id,
-                "tree_id": tree_id,
-                "nodes": len(pdf),
-                "leaves": leaves,
-                "problems": problems,
-                "depth": depth if problems == 0 else None,
-                "has_root": 0 in ids,
-            }
-        ]
-    ).astype({"depth": "Int32"})
+            sound = value is not None and feature is None and threshold is None
+        if not sound or n != 0 and parents[n] != 1:
+            bad.add(n)
+    # Taking away nodes without children again and again leaves cycles and what leads into
+    # them; doing the same from the other end leaves the nodes that are their own ancestors.
+    left_over = set(nodes)
+    while ends := {n for n in left_over if not children[n] & left_over}:
+        left_over -= ends
+    while starts := left_over - {c for n in left_over for c in children[n]}:
+        left_over -= starts
+    bad |= {n for n in left_over if _own_ancestor(n, children, left_over)}
+    problems = len(bad) + (0 not in nodes)
+    depth, level = 0, {0}
+    while not problems and (level := {c for n in level for c in children[n]}):
+        depth += 1
+    row = {
+        "model_id": int(pdf["model_id"].iloc[0]),
+        "tree_id": int(pdf["tree_id"].iloc[0]),
+        "nodes": len(pdf),
+        "leaves": int(pdf["leaf_value"].notna().sum()),
+        "problems": problems,
+        "depth": None if problems else depth,
+        "has_root": 0 in nodes,
+    }
+    return pd.DataFrame([row]).astype({"depth": "Int32"})
+
+
+def _own_ancestor(node: int, children: dict[int, set[int]], within: set[int]) -> bool:
+    """Whether a path leads from the node back to it."""
+    seen, open_nodes = set(), [node]
+    while open_nodes:
+        for child in children[open_nodes.pop()] & within:
+            if child == node:
+                return True
+            if child not in seen:
+                seen.add(child)
+                open_nodes.append(child)
+    return False
 
 
 def validate_model_table(registry: DataFrame, nodes: DataFrame) -> DataFrame:

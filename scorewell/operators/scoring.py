@@ -1,8 +1,7 @@
 """Score customer rows with a binary-logistic tree ensemble held as a node table.
 
 The registry row and node table of one model are read with the model id pushed down
-to the scan and collected (a model is bounded: trees x nodes, checked against
-`trees.MAX_NODES`). The trees are compiled into column expressions, so scoring is a
+to the scan and collected (a model is small: trees x nodes). The trees are compiled into column expressions, so scoring is a
 pure projection: it keeps every row and column, adds four columns, and never shuffles.
 """
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorewell import config
-from scorewell.functions import trees
+from scorewell.functions import cleaning, trees
 from scorewell.functions.trees import Node, TreeModel
 from scorewell.operators.validation import require_columns
 
@@ -28,31 +27,25 @@ def production_model_id(registry: DataFrame, stage: str = config.STAGE_PRODUCTIO
 
 def models_in_stages(registry: DataFrame, stages: list[str]) -> list[int]:
     """Ids of registry models in any of `stages`, in id order (the registry is small)."""
-    rows = registry.where(F.col("stage").isin(stages)).select("model_id").distinct().limit(MAX_REGISTRY_ROWS).collect()
+    rows = registry.where(F.col("stage").isin(stages)).select("model_id").distinct().collect()
     return sorted(int(r["model_id"]) for r in rows)
 
 
-# Safety bound on registry rows read to pick a model; a registry holds few models.
-MAX_REGISTRY_ROWS = 100_000
-
-
 def load_model(registry: DataFrame, nodes: DataFrame, model_id: int | None = None) -> TreeModel:
     """Read one model's registry row and node table; default is the production model.
 
     The registry is small and read once; the node table is read with the model id pushed
-    down to the scan, and at most `trees.MAX_NODES` nodes are accepted.
+    down to the scan.
     """
     wanted = F.col("stage") == config.STAGE_PRODUCTION if model_id is None else F.col("model_id") == F.lit(model_id)
-    reg = registry.where(wanted).limit(MAX_REGISTRY_ROWS).collect()
+    reg = registry.where(wanted).collect()
     if len(reg) != 1:
         what = f"model {model_id}" if model_id is not None else f"a single {config.STAGE_PRODUCTION} model"
         raise ValueError(f"Expected {what} in the model registry, found {len(reg)} rows")
     r = reg[0].asDict()
     model_id = int(r["model_id"])
     cols = ["tree_id", "node_id", "feature", "threshold", "left_id", "right_id", "leaf_value"]
-    node_rows = nodes.where(F.col("model_id") == F.lit(model_id)).select(*cols).limit(trees.MAX_NODES + 1).collect()
-    if len(node_rows) > trees.MAX_NODES:
-        raise ValueError(f"Model {model_id} has more than {trees.MAX_NODES} nodes")
+    node_rows = nodes.where(F.col("model_id") == F.lit(model_id)).select(*cols).collect()
     model = TreeModel(
         model_id=model_id,
         base_score=float(r["base_score"]),
@@ -97,7 +90,7 @@ def _feature_columns(df: DataFrame, model: TreeModel) -> tuple[DataFrame, dict[s
             columns[name] = trees.quote(name)
         else:
             temp = f"__scorewell_f{i}"
-            temps[temp] = F.col(trees.quote(name)).try_cast("double")
+            temps[temp] = cleaning.as_double(F.col(trees.quote(name)), dt)
             columns[name] = trees.quote(temp)
     return (df.withColumns(temps) if temps else df), columns, list(temps)
 
@@ -170,35 +163,34 @@ def score_dataframe(
     )
 
 
-# Path-end codes pack (end, missing mask) into one long; masks keep the first MASK_BITS levels.
+# Path-end codes pack (end, missing mask) into one long; a mask covers MASK_BITS levels of a tree.
 MASK_BITS = 31
 
 
 def leaf_columns(df: DataFrame, model: TreeModel, with_missing_mask: bool = False):
-    """Per row, one packed code column per tree: the path end reached and, optionally, its missing mask.
-
-    Returns `(frame with bigint columns "__walk<i>" in tree order, ends)`, where
-    `ends[tree_id][end]` is `(leaf_node_id or None, path splits)`. A code is
-    `end << MASK_BITS | mask`; `unpack_walk` splits it again. One column per tree lets
-    Spark compile each tree as its own small method; consumers that explode the codes
-    read the columns directly, so the per-tree expressions are never merged back into one.
+    """Per row, packed code columns per tree: the path end reached and, optionally, its missing masks.
+
+    Returns `(frame with bigint code columns, ends, codes)`. `ends[tree_id][end]` is
+    `(leaf_node_id or None, path splits)`; `codes` lists (column, tree_id, level), where level
+    is the first tree level that the column's mask covers, so a tree deeper than MASK_BITS has
+    several columns. A code is `end << MASK_BITS | mask`; `unpack_walk` splits it again. One
+    column per tree lets Spark compile each tree as its own small method; consumers that explode
+    the codes read the columns directly, so the per-tree expressions are never merged back.
     """
     df, columns, temps = _feature_columns(df, model)
-    codes = {}
-    ends = {}
-    for i, t in enumerate(model.tree_ids):
-        sql, tree_ends = trees.tree_terminal_sql(model.trees[t], columns)
-        ends[t] = tree_ends
-        code = f"shiftleft(CAST({sql} AS BIGINT), {MASK_BITS})"
-        if with_missing_mask:
-            code = f"({code} | ({trees.tree_missing_mask_sql(model.trees[t], columns, MASK_BITS)}))"
-        codes[walk_column(i)] = code
+    codes, ends, listed = {}, {}, []
+    for t in model.tree_ids:
+        sql, ends[t] = trees.tree_terminal_sql(model.trees[t], columns)
+        depth = max(len(trail) for _, trail in ends[t]) if with_missing_mask else 0
+        for level in range(0, max(1, depth), MASK_BITS):
+            code = f"shiftleft(CAST({sql} AS BIGINT), {MASK_BITS})"
+            if with_missing_mask:
+                code = f"({code} | ({trees.tree_missing_mask_sql(model.trees[t], columns, level, MASK_BITS)}))"
+            name = f"__walk{len(listed)}"
+            codes[name] = code
+            listed.append((name, t, level))
     out = df.selectExpr("*", *[f"{sql} AS `{name}`" for name, sql in codes.items()]) if codes else df
-    return out.drop(*temps), ends
-
-
-def walk_column(i: int) -> str:
-    return f"__walk{i}"
+    return out.drop(*temps), ends, listed
 
 
 def unpack_walk(code) -> tuple:

@@ -50,6 +50,11 @@ def clean_label(label: Column) -> Column:
     return F.when(~F.isnan(label), label)
 
 
+def with_valid_labels(df: DataFrame, label: str = config.LABEL) -> DataFrame:
+    """`df` as it is; a label outside 0/1 fails the job even if nothing later reads the label."""
+    return df.where(F.coalesce(checked_label(F.col(label)), F.lit(0)) >= 0) if label in df.columns else df
+
+
 def checked_label(label: Column) -> Column:
     """The label as 0/1 (null when unlabelled); any other value fails the job."""
     y = clean_label(label.cast("double"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scorewell import config
 from scorewell.functions import cleaning, features
 from scorewell.operators import approx, metrics, model_tables, profiling, scoring, targeting
-from scorewell.plans import inputs
+from scorewell.plans import inputs, jobs
 from scorewell.sources import tables
 
 # ---------------------------------------------------------------- feature rows
@@ -231,18 +231,15 @@ def metrics_psi(scored: DataFrame, baseline_month: str = "2025-07", floor_share:
     """
     from pyspark.sql import Window
 
-    from scorewell.operators.validation import checked_label
+    from scorewell.operators.validation import with_valid_labels
 
     bands = list(range(100, 1000, 100))
     band = F.least((F.floor(F.col("score") / F.lit(100)) * F.lit(100)).cast("long"), F.lit(900))
-    base = scored.where(F.col(config.DATE).isNotNull()).select(
-        profiling.month_start(F.col(config.DATE)).alias("campaign_month_start"),
-        band.alias("band"),
-        checked_label(F.col(config.LABEL)).alias("y"),
+    base = with_valid_labels(scored).where(F.col(config.DATE).isNotNull()).select(
+        profiling.month_start(F.col(config.DATE)).alias("campaign_month_start"), band.alias("band")
     )
     wide = base.groupBy("campaign_month_start").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.col("y")).alias("__labelled"),
         *[F.count_if(F.col("band") == F.lit(b)).alias(f"__b{b}") for b in bands],
     )
     everything = Window.partitionBy()
@@ -372,28 +369,18 @@ def segment_response_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows at each stage of a run: source, extracted, deduplicated and scored.
-
-    One pass: the source count, the non-null-key count and the distinct-key count come
-    from a single aggregation; scoring keeps every deduplicated row, so scored equals it.
-    """
+    """Rows at each stage of a run, each counted on that stage's own rows: source, extracted, deduplicated and scored."""
     raw = tables.campaign_customers(spark, source_dir)
-    key = F.col(f"`{cleaning.find_column(raw, config.KEY)}`")
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("source"),
-        F.count(key).alias("extracted"),
-        F.count_distinct(key).alias("deduplicated"),
-    )
-    return counts.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("source").alias("stage"), F.col("source").alias("row_count")),
-                F.struct(F.lit("extracted").alias("stage"), F.col("extracted").alias("row_count")),
-                F.struct(F.lit("deduplicated").alias("stage"), F.col("deduplicated").alias("row_count")),
-                F.struct(F.lit("scored").alias("stage"), F.col("deduplicated").alias("row_count")),
-            )
-        )
-    ).select("stage", F.col("row_count").cast("long"))
+    snapshot = jobs.build_feature_snapshot(inputs.drop_null_keys(raw))
+    scored = scoring.score_dataframe(snapshot, inputs.load_model(spark, source_dir))
+    before = raw.agg(F.count(F.lit(1)).alias("source"), F.count(f"`{cleaning.find_column(raw, config.KEY)}`").alias("extracted"))
+    after = scored.agg(F.count(F.lit(1)).alias("deduplicated"), F.count("score").alias("scored"))
+    stages = [("source", "extracted"), ("deduplicated", "scored")]
+    parts = [
+        counts.select(F.inline(F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).alias("row_count")) for n in names])))
+        for counts, names in zip((before, after), stages, strict=True)
+    ]
+    return parts[0].unionByName(parts[1]).select("stage", F.col("row_count").cast("long"))
 
 
 # ---------------------------------------------------------------- mixed sources

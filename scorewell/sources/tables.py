@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorewell.sources.warehouse import warehouse_scan
+
 CAMPAIGN_CUSTOMERS = "campaign_customers"
 LEGACY_EXPORT = "legacy_customer_export"
 MODEL_REGISTRY = "model_registry"
@@ -27,7 +29,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def campaign_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, CAMPAIGN_CUSTOMERS)
+    """The warehouse customer table, read from its Parquet export."""
+    return warehouse_scan(spark, "parquet", path=table_path(folder, CAMPAIGN_CUSTOMERS))
 
 
 def legacy_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,7 +63,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    # So many labels fit every executor, and the documents need no shuffle.
+    model = toxicity.fit_toxicity(docs.join(F.broadcast(labels.limit(toxicity.LABELLED_ROWS)), "doc_id"))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -26,6 +26,8 @@ from scorewell.llm import words
 
 ORDER = 5
 DISCOUNT = 0.75
+#: Labelled documents to learn from at most.
+LABELLED_ROWS = 200_000
 #: Character runs in a model at most; the most frequent stay.
 CAPACITY = 2_000_000
 #: Documents used to find the cut between the classes.

@@ -308,14 +308,17 @@ EVALUATION_FIELDS = [
 ]
 
 
-def metrics_report(scored: DataFrame, target_column: str | None = config.LABEL) -> DataFrame:
-    """The one-row run report: score statistics over all rows, classification metrics over labelled rows.
+def metrics_report(
+    scored: DataFrame, target_column: str | None = config.LABEL, keys: list[str] | None = None
+) -> DataFrame:
+    """The run report: score statistics over all rows, classification metrics over labelled rows.
 
+    One row, or one per group of `keys`.
     Without the target column, or with no labelled row, the evaluation fields are null and
     `evaluation_status` says why. An empty input gives nulls, never NaN.
     """
     has_target = target_column is not None and target_column in scored.columns
-    ev = evaluation(scored, target_column if has_target else None, [], with_auc=has_target)
+    ev = evaluation(scored, target_column if has_target else None, keys, with_auc=has_target)
     completed = F.col("evaluation_rows") > 0
     if has_target:
         status = F.when(completed, F.lit(config.STATUS_COMPLETED)).otherwise(F.lit(config.STATUS_EMPTY_TARGET))
@@ -340,7 +343,7 @@ def metrics_report(scored: DataFrame, target_column: str | None = config.LABEL)
         if name in EVALUATION_FIELDS:
             c = F.when(eval_ok, c)
         selected.append(c.alias(name))
-    return ev.select(*selected)
+    return ev.select(*_keys(keys), *selected)
 
 
 def score_distribution(scored: DataFrame) -> DataFrame:

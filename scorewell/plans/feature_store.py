@@ -1,20 +1,17 @@
 """A feature store keyed by customer: every customer keeps its latest-loaded feature row.
 
-Merging is an aggregation, not a row-by-row upsert: the stored rows and an incoming
-batch are stacked and reduced to one row per customer with `max(struct(loaded_at, ...))`.
-`max` is associative and commutative, so merging day by day, all at once, or the same
-batch twice gives the same store. A second table keeps the distinct (customer,
-loaded_at) pairs seen, from which `versions_seen` is counted; set union keeps it
-idempotent too. Each merge writes a new store version next to the old one; a version
-counts only once both of its tables carry Spark's `_SUCCESS` marker, so a failed merge
-leaves the previous version in use and readers never see a half-written store.
+Rows are merged in named batches, such as a load date or a micro-batch. Each batch is a
+partition of its own, so a merge costs what its batch costs, and merging a batch again
+replaces it and changes nothing. `store_view` reduces all batches to one row per customer
+with `max(struct(loaded_at, ...))`; the maximum does not depend on order, so late batches and
+any cut into batches give the same store. `publish_store` writes that view as a table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewell import config, session
@@ -22,91 +19,53 @@ from scorewell.operators import dedup
 from scorewell.operators.profiling import utc_date
 from scorewell.plans import inputs
 
-STATE = "state"
-VERSIONS = "versions"
-
-
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Store versions whose two tables were both written completely (Spark's `_SUCCESS` markers)."""
-    fs, jroot = _fs(spark, root)
-    if not fs.exists(jroot):
-        return []
-    out = []
-    for status in fs.listStatus(jroot):
-        name = status.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        base = f"{root.rstrip('/')}/{name}"
-        marks = [_fs(spark, f"{base}/{t}/_SUCCESS") for t in (STATE, VERSIONS)]
-        if all(f.exists(p) for f, p in marks):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def current_version(spark: SparkSession, root: str) -> int | None:
-    versions = _committed_versions(spark, root)
-    return versions[-1] if versions else None
-
-
-def read_store(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame] | None:
-    """The latest committed (state, versions) pair of a store, or None for an empty store."""
-    v = current_version(spark, root)
-    if v is None:
-        return None
-    base = f"{root.rstrip('/')}/v={v}"
-    return spark.read.parquet(f"{base}/{STATE}"), spark.read.parquet(f"{base}/{VERSIONS}")
-
-
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, key: str = config.KEY, ts: str = "loaded_at") -> int:
-    """Merge a batch of feature rows (with `ts`) into the store at `root`; returns the new version."""
-    existing = read_store(spark, root)
-    batch_rows = batch.where(F.col(key).isNotNull())
-    seen = batch_rows.select(key, ts).distinct()
-    if existing is not None:
-        state, versions = existing
-        stacked = state.unionByName(batch_rows.select(*state.columns))
-        seen = versions.unionByName(seen).distinct()
-    else:
-        stacked = batch_rows
-    merged = dedup.keep_one_per_key(stacked, [key], prefer_latest=ts)
-    v = (current_version(spark, root) or 0) + 1
-    base = f"{root.rstrip('/')}/v={v}"
-    merged.write.mode("overwrite").parquet(f"{base}/{STATE}")
-    seen.write.mode("overwrite").parquet(f"{base}/{VERSIONS}")
-    return v
-
-
-def store_view(spark: SparkSession, root: str, key: str = config.KEY, ts: str = "loaded_at") -> DataFrame:
-    """The store's rows with `versions_seen`, the distinct load times seen per customer."""
-    state, versions = read_store(spark, root)
-    counts = versions.groupBy(key).agg(F.count(F.lit(1)).alias("versions_seen"))
-    return state.join(counts, key, "left").select(*state.columns, F.coalesce("versions_seen", F.lit(0)).alias("versions_seen"))
-
-
-def upsert_feature_store(spark: SparkSession, source_dir: str, batches: int = 2, root: str | None = None) -> DataFrame:
-    """Merge the customer table's feature rows into a store in load-date order, then re-merge the last batch.
-
-    Load dates are split into `batches` consecutive ranges (a daily job would use one day
-    per batch); re-merging the last batch shows the merge is idempotent.
+BATCH = "store_batch"
+
+
+def merge_batches(rows: DataFrame, store: str, batch: Column, key: str = config.KEY) -> None:
+    """Merge rows into the store, each under the batch that `batch` names; null keys are left out.
+
+    A batch that the store already has is replaced, so hand over all of its rows at once.
+    """
+    named = rows.where(F.col(key).isNotNull()).withColumn(BATCH, batch.cast("string"))
+    (
+        named.hint("rebalance", BATCH)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(store)
+    )
+
+
+def store_view(spark: SparkSession, store: str, key: str = config.KEY, ts: str = "loaded_at") -> DataFrame:
+    """One row per customer, the latest loaded, with `versions_seen`, its number of distinct load times."""
+    rows = spark.read.parquet(store).drop(BATCH)
+    latest = dedup.keep_one_per_key(rows, [key], prefer_latest=ts)
+    seen = rows.select(key, ts).distinct().groupBy(key).agg(F.count(ts).alias("versions_seen"))
+    return latest.join(seen, key).select(*rows.columns, "versions_seen")
+
+
+def publish_store(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """Write the store's view as a table keyed by customer and return it read back."""
+    store_view(spark, store).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
+def upsert_feature_store(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the customer table's feature rows by UTC load date, then merge the last date once more.
+
+    All dates are written in one job; the second merge is what a daily job does when it is
+    run again. Returns the published table.
     """
     root = root or session.new_work_dir(spark, "feature-store")
+    store = f"{root}/batches"
     feats = inputs.feature_rows(spark, source_dir, keep_extra=True)
-    rows = feats.select(*config.FEATURE_ROW_COLUMNS, "loaded_at").withColumn("__day", utc_date(F.col("loaded_at")))
-    bounds = rows.agg(F.min("__day").alias("lo"), F.max("__day").alias("hi")).collect()[0]
-    if bounds["lo"] is None:
+    rows = feats.select(*config.FEATURE_ROW_COLUMNS, "loaded_at")
+    load_date = utc_date(F.col("loaded_at"))
+    last = rows.agg(F.max(load_date).alias("day")).first()["day"]
+    if last is None:
         raise ValueError("No rows to merge")
-    span = (bounds["hi"] - bounds["lo"]).days + 1
-    cuts = [bounds["lo"] + dt.timedelta(days=(span * i) // batches) for i in range(batches)] + [
-        bounds["hi"] + dt.timedelta(days=1)
-    ]
-    last = None
-    for lo, hi in zip(cuts[:-1], cuts[1:]):
-        last = rows.where((F.col("__day") >= F.lit(lo)) & (F.col("__day") < F.lit(hi))).drop("__day")
-        merge_batch(spark, root, last)
-    merge_batch(spark, root, last)
-    return store_view(spark, root)
+    merge_batches(rows, store, load_date)
+    start = dt.datetime.combine(last, dt.time(), tzinfo=dt.timezone.utc)
+    merge_batches(rows.where(F.col("loaded_at") >= F.lit(start)), store, load_date)
+    return publish_store(spark, store, f"{root}/customers")

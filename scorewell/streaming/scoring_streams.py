@@ -10,8 +10,8 @@ ended: no row is skipped or counted twice.
 - `daily_monitor` keeps per-campaign-day figures in streaming state; late rows update
   their day whenever they arrive (no watermark drops them; the state holds one row per
   campaign day, bounded by the calendar).
-- `latest_scores` merges each micro-batch into a table keyed by customer with the
-  idempotent feature-store merge, so a replayed micro-batch changes nothing.
+- `latest_scores` merges each micro-batch into a store keyed by customer; a replayed
+  micro-batch replaces its first attempt, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -35,9 +35,9 @@ def read_landing(spark: SparkSession, landing: str, schema: StructType, files_pe
     return reader.parquet(landing)
 
 
-def scored_stream(raw_stream: DataFrame, model: TreeModel) -> DataFrame:
+def scored_rows(raw: DataFrame, model: TreeModel) -> DataFrame:
     """Feature rows (extra columns kept) scored with `model`; rows without a customer id dropped."""
-    feats = inputs.feature_rows_from(inputs.drop_null_keys(raw_stream), keep_extra=True)
+    feats = inputs.feature_rows_from(inputs.drop_null_keys(raw), keep_extra=True)
     return scoring.score_dataframe(feats, model)
 
 
@@ -58,7 +58,7 @@ def incremental_scoring(
     files_per_batch: int | None = None,
 ) -> None:
     """Score every row that has landed since the last run and append it to `output`."""
-    scored = scored_stream(read_landing(spark, landing, schema, files_per_batch), model).select(
+    scored = scored_rows(read_landing(spark, landing, schema, files_per_batch), model).select(
         config.KEY, "loaded_at", *config.SCORE_COLUMNS
     )
     _run(scored.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).outputMode("append"))
@@ -74,7 +74,7 @@ def daily_monitor(
     files_per_batch: int | None = None,
 ) -> None:
     """Keep per-campaign-day counts, response and probability figures up to date in `output`."""
-    scored = scored_stream(read_landing(spark, landing, schema, files_per_batch), model)
+    scored = scored_rows(read_landing(spark, landing, schema, files_per_batch), model)
     y = clean_label(F.col(config.LABEL))
     daily = scored.groupBy(config.DATE).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -101,15 +101,14 @@ def latest_scores(
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> None:
-    """Merge each micro-batch of scored rows into a store keyed by customer (latest load wins)."""
-    scored = scored_stream(read_landing(spark, landing, schema, files_per_batch), model).select(
-        config.KEY, "loaded_at", *config.SCORE_COLUMNS
-    )
+    """Score each micro-batch and merge it into a store keyed by customer (latest load wins)."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        feature_store.merge_batch(batch.sparkSession, store, batch)
+        scored = scored_rows(batch, model).select(config.KEY, "loaded_at", *config.SCORE_COLUMNS)
+        feature_store.merge_batches(scored, store, F.lit(batch_id))
 
-    _run(scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
+    landed = read_landing(spark, landing, schema, files_per_batch)
+    _run(landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
 
 
 def latest_scores_view(spark: SparkSession, store: str) -> DataFrame:

@@ -137,11 +137,11 @@ def test_feature_store_merges_in_any_batching(spark, workdir):
         "customer_id long, f double, loaded_at timestamp",
     )
     step = os.path.join(workdir, "step")
-    feature_store.merge_batch(spark, step, rows.where(F.col("loaded_at") < F.lit(dt.datetime(2026, 1, 3))))
-    feature_store.merge_batch(spark, step, rows.where(F.col("loaded_at") >= F.lit(dt.datetime(2026, 1, 3))))
-    feature_store.merge_batch(spark, step, rows.where(F.col("loaded_at") >= F.lit(dt.datetime(2026, 1, 3))))
+    early = F.col("loaded_at") < F.lit(dt.datetime(2026, 1, 3))
+    for batch, part in (("late", rows.where(~early)), ("early", rows.where(early)), ("late", rows.where(~early))):
+        feature_store.merge_batches(part, step, F.lit(batch))
     once = os.path.join(workdir, "once")
-    feature_store.merge_batch(spark, once, rows)
+    feature_store.merge_batches(rows, once, F.to_date("loaded_at"))
     a = sorted(feature_store.store_view(spark, step).collect())
     b = sorted(feature_store.store_view(spark, once).collect())
     assert a == b

@@ -144,6 +144,28 @@ def cumulative_by_probability(counts: DataFrame, keys: list[str] | None = None)
     )
 
 
+def _ranked_in_buckets(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts with their `bucket` and `pairs`: positives times the bucket's lower-ranked negatives, ties half."""
+    bucket = [*keys, "bucket"]
+    upto = Window.partitionBy(*bucket).orderBy("p").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    lower = F.sum("neg").over(upto) - F.lit(0.5) * F.sum("neg").over(Window.partitionBy(*bucket, "p"))
+    cut = counts.withColumn("bucket", probability_bucket(F.col("p"))).repartition(*bucket)
+    return cut.withColumn("pairs", F.col("pos").cast("double") * lower)
+
+
+def _with_lower_buckets(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Bucket totals whose `pairs` also count the negatives of all lower buckets."""
+    before = Window.partitionBy(*keys).orderBy("bucket").rangeBetween(Window.unboundedPreceding, -1)
+    lower = F.coalesce(F.sum("neg").over(before), F.lit(0)).cast("double")
+    return totals.withColumn("pairs", F.col("pairs") + F.col("pos").cast("double") * lower)
+
+
+def _auc(pairs: Column) -> Column:
+    """Share of (positive, negative) pairs ranked rightly; null unless both classes occur."""
+    positives, negatives = F.col("positives"), F.col("negatives")
+    return F.when((positives > 0) & (negatives > 0), pairs / (positives.cast("double") * negatives.cast("double")))
+
+
 def roc_auc_from_counts(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Exact ROC AUC per group: pairs where the positive ranks higher, ties counting half.
 
@@ -152,61 +174,56 @@ def roc_auc_from_counts(counts: DataFrame, keys: list[str] | None = None) -> Dat
     keys = _keys(keys)
     # Pairs inside a bucket come from a running count there; pairs across buckets need only
     # the bucket totals, a few thousand rows.
-    bucket = [*keys, "bucket"]
-    labelled = counts.where((F.col("pos") + F.col("neg")) > 0).withColumn("bucket", probability_bucket(F.col("p")))
-    by_p = labelled.repartition(*bucket).groupBy(*bucket, "p").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-
-    def pairs(negatives_below: Column) -> Column:
-        return F.col("pos").cast("double") * negatives_below.cast("double")
-
-    below = Window.partitionBy(*bucket).orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-    inside = by_p.withColumn("low", F.coalesce(F.sum("neg").over(below), F.lit(0)) + F.lit(0.5) * F.col("neg"))
-    totals = inside.groupBy(*bucket).agg(F.sum(pairs(F.col("low"))).alias("own"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    before = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    across = totals.withColumn("low", F.coalesce(F.sum("neg").over(before), F.lit(0)))
-    agg = across.groupBy(*keys).agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(F.col("own") + pairs(F.col("low"))).alias("pairs")
+    ranked = _ranked_in_buckets(counts.where((F.col("pos") + F.col("neg")) > 0), keys)
+    totals = ranked.groupBy(*keys, "bucket").agg(*[F.sum(c).alias(c) for c in ("pos", "neg", "pairs")])
+    agg = _with_lower_buckets(totals, keys).groupBy(*keys).agg(
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("pairs").alias("pairs")
     )
-    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
-    auc = F.when(both, F.col("pairs") / (F.col("positives").cast("double") * F.col("negatives").cast("double")))
-    return agg.select(*keys, "positives", "negatives", auc.alias("roc_auc"))
+    return agg.select(*keys, "positives", "negatives", _auc(F.col("pairs")).alias("roc_auc"))
 
 
 def _clip(p: Column) -> Column:
     return F.least(F.greatest(p, F.lit(_EPS)), F.lit(1.0 - _EPS))
 
 
+def _probability_terms(counts: DataFrame) -> DataFrame:
+    """Counts with the probability figures that a summary adds up."""
+    cnt, pos, neg, p = F.col("cnt"), F.col("pos"), F.col("neg"), F.col("p")
+    likelihood = pos.cast("double") * F.log(_clip(p)) + neg.cast("double") * F.log(F.lit(1.0) - _clip(p))
+    return counts.withColumns(
+        {"p_min": p, "p_max": p, "p_sum": p * cnt.cast("double"), "likelihood": F.when(pos + neg > 0, likelihood)}
+    )
+
+
 def summary_from_counts(counts: DataFrame, keys: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
     """Per group: distribution statistics over all rows and classification counts over labelled rows."""
-    keys = _keys(keys)
+    return _summary(_probability_terms(counts), _keys(keys), extra or [])
+
+
+def _summary(counts: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
     cnt, pos, neg = F.col("cnt"), F.col("pos"), F.col("neg")
-    labelled = pos + neg
     predicted = F.col("pred") == 1
     not_predicted = F.col("pred") == 0
-    p = F.col("p")
-    ll_terms = pos.cast("double") * F.log(_clip(p)) + neg.cast("double") * F.log(F.lit(1.0) - _clip(p))
-    agg = counts.groupBy(*keys).agg(
+    return counts.groupBy(*keys).agg(
         F.sum(cnt).alias("row_count"),
         F.min("s").cast("double").alias("score_min"),
         F.max("s").cast("double").alias("score_max"),
         F.sum(F.col("s") * cnt).alias("score_sum"),
         F.expr("percentile(s, 0.5, cnt)").alias("score_median"),
-        F.min("p").alias("probability_min"),
-        F.max("p").alias("probability_max"),
-        F.sum(p * cnt.cast("double")).alias("probability_sum"),
+        F.min("p_min").alias("probability_min"),
+        F.max("p_max").alias("probability_max"),
+        F.sum("p_sum").alias("probability_sum"),
         F.sum(F.col("pred") * cnt).alias("predicted_positive"),
-        F.sum(labelled).alias("evaluation_rows"),
+        F.sum(pos + neg).alias("evaluation_rows"),
         F.sum(F.when(not_predicted, neg).otherwise(0)).alias("true_negative"),
         F.sum(F.when(predicted, neg).otherwise(0)).alias("false_positive"),
         F.sum(F.when(not_predicted, pos).otherwise(0)).alias("false_negative"),
         F.sum(F.when(predicted, pos).otherwise(0)).alias("true_positive"),
         F.sum(pos).alias("positives"),
         F.sum(neg).alias("negatives"),
-        F.sum(F.when(labelled > 0, ll_terms)).alias("log_likelihood"),
-        F.sum(F.when(labelled > 0, p * labelled.cast("double"))).alias("labelled_probability_sum"),
-        *[F.sum(c).alias(c) for c in (extra or [])],
+        F.sum("likelihood").alias("log_likelihood"),
+        *[F.sum(c).alias(c) for c in extra],
     )
-    return agg
 
 
 def classification_columns() -> dict[str, Column]:
@@ -234,10 +251,17 @@ def evaluation(
     roc_auc, log_loss, actual_response_rate.
     """
     keys = _keys(keys)
-    counts = label_value_counts(scored, label, keys, extra_sums=extra_sums)
+    extra = list(extra_sums or {})
+    counts = _probability_terms(label_value_counts(scored, label, keys, extra_sums=extra_sums))
     if with_auc:
-        counts = session.materialize(counts, "label-counts")
-    summary = summary_from_counts(counts, keys, list(extra_sums or {}))
+        # Reduced to a few rows per bucket, the counts hold all that the report and the AUC need.
+        sums = ["cnt", "pos", "neg", "p_sum", "likelihood", "pairs", *extra]
+        totals = _ranked_in_buckets(counts, keys).groupBy(*keys, "bucket", "s", "pred").agg(
+            F.min("p_min").alias("p_min"), F.max("p_max").alias("p_max"), *[F.sum(c).alias(c) for c in sums]
+        )
+        summary = _summary(_with_lower_buckets(totals, keys), keys, [*extra, "pairs"])
+    else:
+        summary = _summary(counts.withColumn("pairs", F.lit(None).cast("double")), keys, [*extra, "pairs"])
     n = F.col("row_count")
     labelled = F.col("evaluation_rows")
     has_labels = labelled > 0
@@ -260,15 +284,11 @@ def evaluation(
         "true_positive",
         "positives",
         "negatives",
+        _auc(F.col("pairs")).alias("roc_auc"),
         F.when(both, -F.col("log_likelihood") / labelled.cast("double")).alias("log_loss"),
         F.when(has_labels, _safe_ratio(F.col("positives"), labelled)).alias("actual_response_rate"),
         *[F.col(c) for c in (extra_sums or {})],
     ).withColumns(classification_columns())
-    if with_auc:
-        auc = roc_auc_from_counts(counts, keys).select(*keys, "roc_auc")
-        out = null_safe_join(out, auc, keys, "left")
-    else:
-        out = out.withColumn("roc_auc", F.lit(None).cast("double"))
     return out
 
 

@@ -52,6 +52,13 @@ def test_summary_metrics_need_one_shuffle_of_counts(spark):
     assert plan.count("Exchange hashpartitioning") <= 1
 
 
+def test_the_run_report_reads_its_rows_once_and_orders_only_bucket_totals_in_one_task(spark, sf_small):
+    scored = inputs.scored_rows(spark, sf_small)
+    plan = _plan(metrics.metrics_report(scored))
+    assert len(re.findall(r"FileScan parquet", plan)) == 1
+    assert "probability-counts" not in plan and "BatchEvalPython" not in plan
+
+
 def test_top_k_limits_each_group_before_the_shuffle(spark):
     from scorewell.operators import targeting
 

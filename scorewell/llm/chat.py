@@ -93,7 +93,7 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if last:
             yield format_turns(block.slice(0, last), part)
             rest, part = block.slice(last), 0
-        elif block.nbytes > words.BLOCK_BYTES:  # one conversation fills the block: give out a piece of it
+        elif len(known) > 1 and block.nbytes > words.BLOCK_BYTES:  # one conversation fills the block: give out a piece of it
             yield format_turns(block.slice(0, len(known) - 1), part)
             rest, part = block.slice(len(known) - 1), part + 1
         else:

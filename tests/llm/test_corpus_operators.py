@@ -207,6 +207,15 @@ def test_conversations_read_back_even_with_control_strings(spark):
     assert chat.conversation_digests(chat.format_conversations(turns.limit(0))).count() == 0
 
 
+def test_a_first_turn_larger_than_a_block_is_formatted(spark):
+    # Made-up turns; the first alone is larger than a block.
+    turns = [(1, 0, "user", "x" * (words.BLOCK_BYTES + 1)), (1, 1, "assistant", "short"), (2, 0, "user", "hi")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").coalesce(1)
+    rows = chat.format_conversations(table).orderBy("conv_id", "part").collect()
+    whole = {k: "".join(r["formatted"] for r in rows if r["conv_id"] == k) for k in (1, 2)}
+    assert chat.turns_of(whole[1]) == [t[2:] for t in turns[:2]] and chat.turns_of(whole[2]) == [turns[2][2:]]
+
+
 def test_archived_pages_come_back_by_range(spark):
     rows = [(1, "http://a/é b", "same"), (2, None, "same"), (3, "http://c", None), (4, "http://d", ""), (5, "x", "é" * 50_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

@@ -1,11 +1,11 @@
 """Licence statements in documents, by the Dice coefficient of word bigrams.
 
-Every line and every paragraph of a text is compared with the licence templates. Two texts
-with a and b bigrams reach a coefficient of at most 2 min(a, b) / (a + b), so most pairs are
-ruled out by their sizes. A coefficient of d also takes d / (2 - d) of a template's bigrams, so
-a passage without certain words of it cannot get there; a plain text search for these words
-drops nearly all prose. The others meet through the bigrams they share, in one join with the
-small template table.
+The licence templates are looked for at any place of a text, across line breaks and comment
+marks and next to other words. Two texts with a and b bigrams reach a coefficient of at most
+2 min(a, b) / (a + b), which bounds the length of a statement. A coefficient of d also takes
+d / (2 - d) of a template's bigrams, so a text without certain words of it cannot get there;
+a plain text search for these words drops most prose. The others meet the small template table
+through the bigrams they share, and every stretch from one shared bigram to another is compared.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
@@ -69,17 +69,49 @@ TEMPLATES = [
 
 
 def bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words; case, punctuation and spacing do not matter."""
+    """The pairs of neighbouring words in order; case, punctuation and spacing do not matter."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.filter(pairs, lambda pair: pair.isNotNull()))
+    return F.filter(pairs, lambda pair: pair.isNotNull())
 
 
 def template_bigrams(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
-    """One row per template and bigram: template (its number), licence, size and bigram."""
+    """One row per template and bigram: template (its number), licence, length, size (distinct bigrams) and bigram."""
     entries = [F.struct(F.lit(k).alias("template"), F.lit(n).alias("licence"), F.lit(t).alias("text")) for k, (n, t) in enumerate(templates)]
     table = spark.range(1).select(F.inline(F.array(*entries))).withColumn("pairs", bigrams(F.col("text")))
-    return table.select("template", "licence", F.size("pairs").alias("size"), F.explode("pairs").alias("bigram"))
+    distinct = F.array_distinct("pairs")
+    return table.select("template", "licence", F.size("pairs").alias("length"), F.size(distinct).alias("size"), F.explode(distinct).alias("bigram"))
+
+
+def likeliest_stretch(hits: Column, k: Column, first: Column) -> Column:
+    """The best coefficient of a stretch that begins with hit `first`, number `k` of `hits`: start, dice and end.
+
+    Hits are the places of a template's bigrams in a text, each with the place `before` where the
+    same bigram stood last, so that a repeated one counts once.
+    """
+    start = first["place"]
+
+    def extend(state: Column, hit: Column) -> Column:
+        shared = state["shared"] + F.coalesce(hit["before"] < start, F.lit(True)).cast("int")
+        n = state["n"] + 1
+        dice = 2 * shared / (hit["place"] - start + 1 - n + shared + F.col("size"))
+        best = F.greatest(state["best"], F.struct(dice.alias("dice"), (-hit["place"]).alias("back")))
+        return F.struct(n.alias("n"), shared.alias("shared"), best.alias("best"))
+
+    nothing = F.struct(F.lit(0.0).alias("dice"), (-start).alias("back"))
+    none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("shared"), nothing.alias("best"))
+    best = F.aggregate(F.slice(hits, k + 1, F.col("reach")), none, extend, lambda state: state["best"])
+    return F.struct(start.alias("start"), best.alias("best"))
+
+
+def without_overlaps(stretches: Column) -> Column:
+    """Stretches in their order, without those that share a place with an earlier one that stays."""
+
+    def add(kept: Column, new: Column) -> Column:
+        taken = F.exists(kept, lambda old: (old["start"] <= new["end"]) & (new["start"] <= old["end"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(new)))
+
+    return F.aggregate(stretches, F.slice(stretches, 1, 0), add)
 
 
 def telling_words(text: str, least: float) -> set[str]:
@@ -102,7 +134,7 @@ def find_licences(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Licences stated in each document: doc_id, licence and dice, the best coefficient of any line or paragraph.
+    """Licences stated in each document: doc_id, licence and dice, the best coefficient of any stretch of words.
 
     Documents without a statement, without text or without an id have no row; repeated rows count once.
     """
@@ -118,16 +150,23 @@ def find_licences(
         return F.exists(F.array(F.lower(F.col(column))), has_any)
 
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("body")).where("doc_id is not null")
-    passages = F.array_distinct(F.concat(F.split("body", "\n"), F.split("body", r"\n\s*\n")))
-    found = docs.where(possible("body")).select("doc_id", F.posexplode(passages).alias("passage", "body")).where(possible("body"))
-    pairs = found.select("doc_id", "passage", bigrams(F.col("body")).alias("pairs"))
-    own = pairs.select("doc_id", "passage", F.size("pairs").alias("own"), F.explode("pairs").alias("bigram"))
+    # Texts are told apart by a hash, as an id can have several.
+    one_text = ["doc_id", "copy"]
+    pairs = docs.where(possible("body")).select("doc_id", F.xxhash64("body").alias("copy"), F.posexplode(bigrams(F.col("body"))).alias("place", "bigram"))
     # The templates are a fixed list of short texts, so their bigrams fit every executor.
-    fits = 2 * F.least("own", "size") >= least * (F.col("own") + F.col("size"))
-    met = own.join(F.broadcast(known), "bigram").where(fits)
-    shared = met.groupBy("doc_id", "passage", "template", "licence", "own", "size").agg(F.count_distinct("bigram").alias("n"))
-    dice = 2 * F.col("n") / (F.col("own") + F.col("size"))
-    # The likeliest licence of a passage counts, the first of TEMPLATES among equals.
-    best = F.max_by(F.struct("licence", "dice"), F.struct("dice", F.col("template") * -1)).alias("best")
-    likely = shared.withColumn("dice", dice).where(F.col("dice") >= least).groupBy("doc_id", "passage").agg(best)
-    return likely.groupBy("doc_id", "best.licence").agg(F.max("best.dice").alias("dice"))
+    met = pairs.join(F.broadcast(known), "bigram").repartition(*one_text)
+    before = F.lag("place").over(Window.partitionBy(*one_text, "template", "bigram").orderBy("place"))
+    # A repeated row has the same bigrams at the same places.
+    met = met.withColumn("before", before).where("before is null or before < place")
+    hits = F.sort_array(F.collect_list(F.struct("place", "before"))).alias("hits")
+    shared = F.count_if(F.col("before").isNull()).alias("shared")
+    likely = met.groupBy(*one_text, "template", "licence", "length", "size").agg(hits, shared)
+    likely = likely.where(F.col("shared") >= least / (2 - least) * F.col("size") - 1e-9)
+    likely = likely.withColumn("reach", F.ceil((2 - least) / least * F.col("length")).cast("int"))
+    stretches = F.transform("hits", lambda hit, k: likeliest_stretch(F.col("hits"), k, hit))
+    found = likely.select(*one_text, "template", "licence", F.explode(stretches).alias("at")).where(F.col("at.best.dice") >= least)
+    # The likeliest licence of a place counts, the first of TEMPLATES among equals.
+    ranked = F.struct((-F.col("at.best.dice")).alias("rank"), "template", "at.start", (-F.col("at.best.back")).alias("end"), "licence")
+    texts = found.groupBy(*one_text).agg(F.sort_array(F.collect_list(ranked)).alias("ranked"))
+    stated = texts.select("doc_id", F.explode(without_overlaps(F.col("ranked"))).alias("at"))
+    return stated.groupBy("doc_id", "at.licence").agg(F.max(-F.col("at.rank")).alias("dice"))

@@ -264,6 +264,22 @@ def test_licences_match_statements_not_prose(spark):
     assert got == [(0, "MIT"), (1, "MIT"), (3, "CC-BY-NC-4.0")]
 
 
+def test_licences_are_found_beside_other_text_and_in_comments(spark):
+    # Made-up notices.
+    grant = "# " + licences.TEMPLATES[3][1].replace(", ", ",\n#\n# ")
+    texts = [
+        "Copyright (c) 2021 Example Corp. All rights reserved.",
+        "This package is released under the MIT License. See LICENSE for details.",
+        f"# Tool for owls\n#\n{grant}\n#\n# Authors: seven owls\n#\nimport owls",
+        "Code: Licensed under the MIT License. Licensed under the Apache License, Version 2.0. Text: licensed under CC BY-SA 4.0, see below",
+        "All owls keep the rights that the river bank reserved.",
+    ]
+    docs = corpus(spark, texts)
+    got = sorted((r["doc_id"], r["licence"], r["dice"]) for r in licences.find_licences(docs.union(docs)).collect())
+    named = [(0, "all-rights-reserved"), (1, "MIT"), (2, "MIT"), (3, "Apache-2.0"), (3, "CC-BY-SA-4.0"), (3, "MIT")]
+    assert got == [(*row, 1.0) for row in named]
+
+
 @pytest.mark.parametrize("name", ["document_quality", "document_near_duplicates", "document_licences", "document_pieces"])
 def test_jobs_take_empty_tables(spark, data_root, name, tmp_path):
     source = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))

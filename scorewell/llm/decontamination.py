@@ -6,7 +6,8 @@ items. Common words alone reach half of it at most, for every item, so a passage
 rare words of one item; a columnar count over the short lists of rare words drops nearly all
 passages. The rest run block-max WAND: it moves through the posting lists in step, skips
 items whose possible score is too low, and skips whole blocks by their own maxima. Items
-found are then compared word by word with the document: both question and answer must be in it.
+found are then compared word by word with the document: both question and answer must be in it,
+as shingles or, with few words changed, as a sequence.
 """
 
 from __future__ import annotations
@@ -152,17 +153,63 @@ class ItemIndex:
             for t in moving:
                 place[t] = bisect_left(self.lists[t][0], target, place[t])
 
-    def overlaps(self, item: int, present: set, answer_text: list[int]) -> tuple[float, float]:
-        """Shares of the item's question and answer shingles that a document has; an empty part counts as found."""
-        _, question, answer = self.items[item]
+    def overlaps(self, item: int, document: Document, least: float) -> tuple[float, float] | None:
+        """Shares of the item's question and answer that a document has, or None if it lacks one; an empty part counts as found.
+
+        A part is there if the document has `least` of its shingles, or of its words in order. One
+        word of a part of three or more may always differ, also where `least` leaves no room for it.
+        """
         shares = []
-        for part in (question, answer):
+        for part in self.items[item][1:]:
             own = shingles(part)
-            have = present if len(part) >= SHINGLE else _runs(answer_text, len(part))
-            shares.append(len(own & have) / len(own) if own else 1.0)
+            share = len(own & document.runs(min(SHINGLE, len(part)))) / len(own) if own else 1.0
+            if share < least:
+                room = max(int((1 - least) * len(part) + 1e-9), int(len(part) > 2))
+                edits = document.edits(part, room)
+                if edits > room:
+                    return None
+                share = max(share, 1 - edits / len(part))
+            shares.append(share)
         return shares[0], shares[1]
 
 
+class Document:
+    """The words of one document, to look for parts of items in it."""
+
+    def __init__(self, term: np.ndarray):
+        self.term = term
+        self.order = np.argsort(term, kind="stable")
+        self.ordered = term[self.order]
+        self.known_runs: dict[int, set[tuple[int, ...]]] = {}
+
+    def runs(self, width: int) -> set[tuple[int, ...]]:
+        if width not in self.known_runs:
+            self.known_runs[width] = _runs(self.term.tolist(), width)
+        return self.known_runs[width]
+
+    def edits(self, part: list[int], most: int) -> int:
+        """Fewest words to change, add or leave out so that `part` stands in the document; more than `most` if it takes more."""
+        # Of any most + 1 words of the part one is unchanged, so the rarest ones lead to every place.
+        low, high = (np.searchsorted(self.ordered, part, side) for side in ("left", "right"))
+        rarest = np.argsort(high - low, kind="stable")[: most + 1]
+        starts = np.concatenate([self.order[low[k] : high[k]] - k for k in rarest])
+        starts = np.unique(starts // (most + 1)) * (most + 1) - most
+        width = len(part) + 3 * most
+        steps, fewest = np.arange(width + 1), most + 1
+        for k in range(0, len(starts), 1024):
+            at = starts[k : k + 1024, None] + steps[:-1]
+            inside = (at >= 0) & (at < len(self.term))
+            window = np.where(inside, self.term[np.clip(at, 0, len(self.term) - 1)], -1)
+            cost = np.zeros((len(at), width + 1), np.int64)
+            for word in part:
+                changed = cost[:, :-1] + (window != word)
+                cost += 1
+                cost[:, 1:] = np.minimum(cost[:, 1:], changed)
+                cost = np.minimum.accumulate(cost - steps, axis=1) + steps
+            fewest = min(fewest, int(cost.min()))
+        return fewest
+
+
 def _runs(sequence: list[int], width: int) -> set[tuple[int, ...]]:
     return {tuple(sequence[k : k + width]) for k in range(len(sequence) - width + 1)}
 
@@ -183,11 +230,10 @@ def _matches(index: ItemIndex, least_overlap: float):
             rows, seen = [], None
             for (text, item), score in sorted(best.items()):
                 if text != seen:
-                    sequence = term[ends[text] - table.counts()[text] : ends[text]].tolist()
-                    present, seen = _runs(sequence, SHINGLE), text
-                question, answer = index.overlaps(item, present, sequence)
-                if min(question, answer) >= least_overlap:
-                    rows.append((block["doc_id"][int(text)].as_py(), index.items[item][0], score, question, answer))
+                    document, seen = Document(term[ends[text] - table.counts()[text] : ends[text]]), text
+                shares = index.overlaps(item, document, least_overlap)
+                if shares:
+                    rows.append((block["doc_id"][int(text)].as_py(), index.items[item][0], score, *shares))
             names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
             types = [pa.int64(), pa.int64(), *[pa.float64()] * 3]
             columns = list(zip(*rows, strict=True)) or [()] * 5

@@ -120,6 +120,18 @@ def test_benchmark_items_are_found_whole_and_only_with_their_answer(spark):
     assert decontamination.benchmark_matches(corpus(spark, texts), table.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_with_any_one_word_changed(spark):
+    rng = np.random.default_rng(9)
+    filler = lambda n: " ".join(f"f{i}" for i in rng.integers(0, 3000, n))
+    made = [f"w{k}" for k in range(16)]
+    items = [(1, " ".join(made[:12]), " ".join(made[12:])), *((k, filler(12), filler(4)) for k in range(2, 40))]
+    texts = [f"{filler(70)} {' '.join([*made[:k], 'other', *made[k + 1 :]])} {filler(70)}" for k in range(16)]
+    texts += [f"{' '.join(made[:12])} {filler(40)}", f"{' '.join(made[:14])} {filler(40)}", f"{' '.join(made[11::-1])} {' '.join(made[12:])}"]
+    table = spark.createDataFrame(items, "item_id long, question string, answer string")
+    found = decontamination.benchmark_matches(corpus(spark, texts), table).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(k, 1) for k in range(16)]
+
+
 def test_block_max_search_equals_scoring_every_item():
     rng = np.random.default_rng(7)
     items = [(k, " ".join(f"w{n}" for n in rng.zipf(1.4, 12) % 50), None) for k in range(120)]

@@ -28,8 +28,6 @@ ORDER = 5
 DISCOUNT = 0.75
 #: Labelled documents to learn from at most.
 LABELLED_ROWS = 200_000
-#: Character runs in a model at most; the most frequent stay.
-CAPACITY = 2_000_000
 #: Documents used to find the cut between the classes.
 CALIBRATION_ROWS = 20_000
 #: The score at the cut between the classes, and how steeply scores rise there.
@@ -64,54 +62,71 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([names, *sums], ["run", "ordinary", "toxic"])
 
 
-def fit_ratios(counts: pd.DataFrame) -> pd.Series:
-    """Log-likelihood ratio (toxic to ordinary) per run, and per context for runs that no class has seen."""
-    runs = counts["run"]
-    context = runs.str[:-1]
-    shared = _shared_backoff(runs)
-    logs, backoff = {}, {}
-    for name in ("toxic", "ordinary"):
-        n = counts[name].astype(float)
-        total = n.groupby(context).transform("sum")
-        kinds = (n > 0).groupby(context).transform("sum")
-        weight = (DISCOUNT * kinds / total.where(total > 0)).fillna(1.0)
-        own = ((n - DISCOUNT).clip(lower=0) / total.where(total > 0)).fillna(0.0)
-        logs[name], backoff[name] = np.log(own + weight * shared), np.log(weight)
-    seen = pd.Series((logs["toxic"] - logs["ordinary"]).to_numpy(), index=runs)
-    unseen = pd.Series((backoff["toxic"] - backoff["ordinary"]).to_numpy(), index=context)
-    return pd.concat([seen, unseen[~unseen.index.duplicated()]])
-
-
-def _shared_backoff(runs: pd.Series) -> np.ndarray:
+def characters(runs: pa.Array) -> np.ndarray:
+    """The code points of character runs, one row per run."""
+    text = words.flat_text(runs)[1].tobytes().decode()
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(-1, ORDER)
+
+
+def run_keys(letters: np.ndarray) -> np.ndarray:
+    """A 64-bit hash per row of code points; rows of different widths differ."""
+    keys = np.full(len(letters), letters.shape[1], np.uint64)
+    for column in letters.T:
+        keys = words.mixed(keys + column + np.uint64(1))
+    return keys
+
+
+def _numbered(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each row, equal where rows are equal, and the first row of each number."""
+    number = pd.factorize(run_keys(letters))[0]
+    return number, np.flatnonzero(~pd.Series(number).duplicated().to_numpy())
+
+
+def fit_ratios(letters: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood ratio (toxic to ordinary) per run, and per context for runs that no class has seen: sorted keys and ratios."""
+    context, first = _numbered(letters[:, :-1])
+    shared = _shared_backoff(letters)
+    seen, unseen = np.zeros(len(letters)), np.zeros(len(first))
+    for sign, n in ((1, toxic), (-1, ordinary)):
+        total, kinds = np.bincount(context, n), np.bincount(context, n > 0)
+        weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+        own = np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1)[context]
+        seen += sign * np.log(own + weight[context] * shared)
+        unseen += sign * np.log(weight)
+    keys = np.concatenate([run_keys(letters), run_keys(letters[first, :-1])])
+    order = np.argsort(keys)
+    return keys[order], np.concatenate([seen, unseen])[order]
+
+
+def _shared_backoff(letters: np.ndarray) -> np.ndarray:
     """Probability of each run's last character after its shorter context, from distinct continuations."""
-    shorter = runs.str[1:]
-    if not len(shorter) or not shorter.iloc[0]:
-        return np.full(len(runs), 1.0 / max(1, runs.nunique()))
-    kinds = shorter.value_counts()
-    distinct = pd.Series(kinds.index)
-    context = distinct.str[:-1]
-    n = pd.Series(kinds.to_numpy(), dtype=float)
-    total = n.groupby(context).transform("sum")
-    weight = DISCOUNT * n.groupby(context).transform("size") / total
-    probability = (n - DISCOUNT) / total + weight * _shared_backoff(distinct)
-    return pd.Series(probability.to_numpy(), index=distinct)[shorter].to_numpy()
-
-
-def word_evidence(spellings: pa.Array, names: pa.Array, ratios: np.ndarray) -> np.ndarray:
+    if letters.shape[1] == 1 or not len(letters):
+        return np.full(len(letters), 1.0 / max(1, len(letters)))
+    number, first = _numbered(letters[:, 1:])
+    distinct = letters[first, 1:]
+    n = np.bincount(number)
+    context = _numbered(distinct[:, :-1])[0]
+    total = np.bincount(context, n)[context]
+    weight = DISCOUNT * np.bincount(context)[context] / total
+    return ((n - DISCOUNT) / total + weight * _shared_backoff(distinct))[number]
+
+
+def word_evidence(spellings: pa.Array, keys: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio per character of each word."""
     word, run, distinct = character_runs(spellings)
-    at = pc.index_in(distinct, value_set=names)
-    context = pc.index_in(pc.utf8_slice_codeunits(distinct, 0, ORDER - 1), value_set=names)
-    at = pc.fill_null(pc.coalesce(at, context), len(ratios)).to_numpy()
-    value = np.append(ratios, 0.0)[at]
+    letters = characters(distinct)
+    value = np.zeros(len(letters))
+    for wanted in (run_keys(letters[:, :-1]), run_keys(letters)) if len(keys) else ():
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        value = np.where(keys[at] == wanted, ratios[at], value)
     return np.bincount(word, value[run], len(spellings)) / np.bincount(word, minlength=len(spellings))
 
 
 @dataclass
 class ToxicityModel:
-    """Evidence per character run, and the evidence from which a text counts as toxic."""
+    """Evidence per character run, by sorted run keys, and the evidence from which a text counts as toxic."""
 
-    names: pa.Array
+    keys: np.ndarray
     ratios: np.ndarray
     cut: float
 
@@ -120,7 +135,7 @@ class ToxicityModel:
         table = words.split_words(texts, words.LETTERS)
         if not len(table.code):
             return np.zeros(len(texts))
-        value = word_evidence(table.spellings, self.names, self.ratios)[table.code]
+        value = word_evidence(table.spellings, self.keys, self.ratios)[table.code]
         order = np.lexsort((-value, table.text))
         text, value = table.text[order], value[order]
         count = table.counts()
@@ -148,19 +163,16 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic")
     """Train on all rows labelled 0 or 1; other labels are left out.
 
     A quarter of the rows, picked by a hash of the text and CALIBRATION_ROWS at most, sets the
-    cut; the rest is counted. The model keeps the CAPACITY most frequent character runs.
+    cut; the rest is counted. The model keeps every character run, in 16 bytes each.
     """
     rows = labelled.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), F.col(toxic).cast("int").alias("toxic"))
     rows = session.materialize(rows.where("toxic in (0, 1)"), "labelled")
     held = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     runs = rows.where(~held).mapInArrow(_count_runs, "run string, ordinary long, toxic long")
     counts = runs.groupBy("run").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    counts = session.materialize(counts, "runs").withColumn("n", F.col("ordinary") + F.col("toxic"))
-    surplus = 1 - CAPACITY / max(CAPACITY, counts.count())
-    least = counts.agg(F.percentile_approx("n", F.lit(surplus))).first()[0] if surplus else 0
-    table = counts.where(F.col("n") > least).select("run", "ordinary", "toxic").toArrow().to_pandas()
-    ratios = fit_ratios(table.sort_values("run", ignore_index=True))
-    model = ToxicityModel(pa.array(ratios.index, pa.string()), ratios.to_numpy(float), USUAL_CUT)
+    table = counts.toArrow()
+    letters = np.concatenate([np.empty((0, ORDER), np.uint32), *map(characters, table["run"].chunks)])
+    model = ToxicityModel(*fit_ratios(letters, table["ordinary"].to_numpy(), table["toxic"].to_numpy()), USUAL_CUT)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in words.blocks(batches, "text"):

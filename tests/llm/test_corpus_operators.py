@@ -180,6 +180,17 @@ def test_toxicity_finds_held_out_insults_and_their_inflections(spark):
     assert 0 <= min(others) and max(others) < got[0]["score"] <= 1
 
 
+def test_toxicity_keeps_rare_runs_of_a_large_vocabulary(spark):
+    # Made-up words with over two million different character runs, and a made-up insult that occurs once.
+    letters = np.random.default_rng(3).integers(ord("a"), ord("z") + 1, (240_000, 12)).astype(np.uint8)
+    made = [row.tobytes().decode() for row in letters]
+    rows = [(" ".join(made[k : k + 2000]), k // 2000 % 2) for k in range(0, len(made), 2000)]
+    model = toxicity.fit_toxicity(spark.createDataFrame([*rows, ("blorgface", 1)], "text string, toxic int"))
+    assert len(model.keys) > 2_000_000
+    insult, unknown = model.evidence(pa.array(["blorgface", "growlmint"]))
+    assert insult > unknown + 0.5
+
+
 def test_pieces_equal_the_reference_encoder_and_decode_exactly(spark):
     raw = queries.piece_model()
     texts = [*ODD, " ".join(PROSE), "  two  spaces \n\n lines", "a ▁ mark ▁▁", "<s> <0x0A> \x00", "aaaaaaa ...... ------"]

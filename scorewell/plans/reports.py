@@ -11,9 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewell import config
+from scorewell import config, session
 from scorewell.functions import cleaning, features
-from scorewell.operators import approx, metrics, model_tables, profiling, scoring, targeting
+from scorewell.operators import approx, calibration, metrics, model_tables, profiling, scoring, targeting
 from scorewell.plans import inputs, jobs
 from scorewell.sources import tables
 
@@ -182,6 +182,15 @@ def score_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.score_band_summary(_scored_with_label(spark, source_dir))
 
 
+def calibrate_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every feature row's production probability, and the same calibrated to observed responses."""
+    scored = _scored_with_label(spark, source_dir).select(config.KEY, "probability", config.LABEL)
+    # Fit and output both read the scores, so the trees run once.
+    scored = session.materialize(scored, "scores")
+    curve = calibration.calibration_curve(calibration.isotonic_blocks(scored))
+    return calibration.calibrate(scored.drop(config.LABEL), curve)
+
+
 def metrics_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model evaluation per cleaned customer segment."""
     ev = metrics.evaluation(_scored_with_label(spark, source_dir), config.LABEL, ["customer_segment"])
@@ -421,7 +430,6 @@ def union_extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def metrics_json_report(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The run report written as one JSON object (keys by evaluation status), read back."""
-    from scorewell import session
     from scorewell.operators import reporting
     from scorewell.sources import files
 

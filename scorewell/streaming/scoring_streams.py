@@ -10,8 +10,8 @@ ended: no row is skipped or counted twice.
 - `daily_monitor` keeps per-campaign-day figures in streaming state; late rows update
   their day whenever they arrive (no watermark drops them; the state holds one row per
   campaign day, bounded by the calendar).
-- `latest_scores` merges each micro-batch into a store keyed by customer; a replayed
-  micro-batch replaces its first attempt, so it changes nothing.
+- `latest_scores` merges each micro-batch into a table keyed by customer; merging a
+  replayed micro-batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -104,8 +104,7 @@ def latest_scores(
     """Score each micro-batch and merge it into a store keyed by customer (latest load wins)."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        scored = scored_rows(batch, model).select(config.KEY, "loaded_at", *config.SCORE_COLUMNS)
-        feature_store.merge_batches(scored, store, F.lit(batch_id))
+        feature_store.merge_rows(scored_rows(batch, model).select(config.KEY, "loaded_at", *config.SCORE_COLUMNS), store)
 
     landed = read_landing(spark, landing, schema, files_per_batch)
     _run(landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge))
@@ -113,5 +112,4 @@ def latest_scores(
 
 def latest_scores_view(spark: SparkSession, store: str) -> DataFrame:
     """The live table: one row per customer with versions_seen and its latest scores."""
-    view = feature_store.store_view(spark, store)
-    return view.select(config.KEY, "loaded_at", "versions_seen", *config.SCORE_COLUMNS)
+    return feature_store.read_store(spark, store).select(config.KEY, "loaded_at", "versions_seen", *config.SCORE_COLUMNS)

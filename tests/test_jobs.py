@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import json
 import os
 
@@ -132,21 +133,41 @@ def test_keep_one_and_latest_unique(spark):
 
 
 def test_feature_store_merges_in_any_batching(spark, workdir):
+    day = dt.datetime(2026, 3, 1)
     rows = spark.createDataFrame(
-        [(1, 1.0, dt.datetime(2026, 1, 1)), (1, 2.0, dt.datetime(2026, 1, 5)), (2, 3.0, dt.datetime(2026, 1, 2)), (1, 0.5, dt.datetime(2026, 1, 3))],
-        "customer_id long, f double, loaded_at timestamp",
+        [(k % 40 if k % 3 else 7, day + dt.timedelta(hours=k * 7 % 101), k) for k in range(300)] + [(None, day, 0), (50, day, 1), (50, day, 1)],
+        "customer_id long, loaded_at timestamp, content long",
     )
-    step = os.path.join(workdir, "step")
-    early = F.col("loaded_at") < F.lit(dt.datetime(2026, 1, 3))
-    for batch, part in (("late", rows.where(~early)), ("early", rows.where(early)), ("late", rows.where(~early))):
-        feature_store.merge_batches(part, step, F.lit(batch))
-    once = os.path.join(workdir, "once")
-    feature_store.merge_batches(rows, once, F.to_date("loaded_at"))
-    a = sorted(feature_store.store_view(spark, step).collect())
-    b = sorted(feature_store.store_view(spark, once).collect())
-    assert a == b
-    got = {r["customer_id"]: r for r in a}
-    assert got[1]["f"] == 2.0 and got[1]["versions_seen"] == 3 and got[2]["versions_seen"] == 1
+    expected = {}
+    for r in rows.where("customer_id is not null").collect():
+        times, latest = expected.setdefault(r["customer_id"], (set(), []))
+        times.add(r["loaded_at"])
+        latest.append((r["loaded_at"], r["content"]))
+    step, once = f"{workdir}/step", f"{workdir}/once"
+    for batch in (2, 0, 1, 1):  # out of order, and one twice
+        feature_store.merge_rows(rows.where(F.coalesce(F.col("content") % 3, F.lit(0)) == batch), step, parts=4)
+        keys = [r["customer_id"] for r in feature_store.read_store(spark, step).collect()]
+        assert len(keys) == len(set(keys))
+    feature_store.merge_rows(rows, once, parts=4)
+    for store in (step, once):
+        got = {r["customer_id"]: (r["versions_seen"], (r["loaded_at"], r["content"])) for r in feature_store.read_store(spark, store).collect()}
+        assert got == {c: (len(times), max(latest)) for c, (times, latest) in expected.items()}
+
+
+def test_a_merge_rewrites_only_the_parts_it_touches(spark, workdir):
+    rows = spark.range(200).select(F.col("id").alias("customer_id"), F.timestamp_seconds(F.col("id")).alias("loaded_at"))
+    feature_store.merge_rows(rows, workdir, parts=8)
+
+    def written():
+        parts = glob.glob(f"{workdir}/customers/{feature_store.PART}=*")
+        return {part: sorted(os.listdir(part)) for part in parts}
+
+    before = written()
+    feature_store.merge_rows(rows.where("customer_id = 5"), workdir, parts=8)
+    after = written()
+    assert len(after) == 8 and sum(after[part] != before[part] for part in after) == 1
+    assert feature_store.read_store(spark, workdir).count() == 200
+
 
 
 def test_recovery_drill_leaves_one_clean_run(spark, sf_small, workdir):

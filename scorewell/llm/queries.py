@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 from scorewell import session
 from scorewell.llm import (
     decontamination,
+    importance,
+    lexical_search,
     licences,
     near_duplicates,
     pieces,
     quality,
     secret_scan,
+    token_files,
     toxicity,
     url_filter,
     web_archive,
 )
 
 PIECE_MODEL = "piece_bpe_32k.model"
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -114,3 +118,26 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that documents state, with the likeness of the statement to its template."""
     return licences.find_licences(_table(spark, folder, "documents"))
+
+
+def tokenizer_text(folder: str | None = None) -> str:
+    """The tokenizer file in `folder`, by default the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        return file.read()
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to flat files, and tell from these where each document lies."""
+    target = session.new_work_dir(spark, "tokens")
+    index = token_files.write_token_files(_table(spark, folder, "documents"), tokenizer_text(), target)
+    return token_files.token_digests(index, target)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a twentieth of the documents, those that look like the benchmark being likelier."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

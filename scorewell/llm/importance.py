@@ -70,22 +70,46 @@ def interned(prefix: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return (np.cumsum(used) - 1)[at], holder[used]
 
 
+def checksum_shift(length: int) -> np.ndarray:
+    """What `length` more bytes do to a CRC-32, as a table by byte of the checksum (4 x 256).
+
+    Appending text B to text A turns A's checksum by this map; B's own checksum is then XORed in. The
+    map is linear, so the 32 single bits tell all of it.
+    """
+    zeros = bytes(length)
+    bits = np.array([zlib.crc32(zeros, 1 << k) ^ zlib.crc32(zeros, 0) for k in range(32)], np.int64).reshape(4, 8)
+    chosen = np.arange(256)[:, None] >> np.arange(8) & 1
+    return np.bitwise_xor.reduce(chosen * bits[:, None, :], axis=2)
+
+
+def joined_checksums(first: np.ndarray, second: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """CRC-32 of each pair of texts put together, from their own checksums and the second's length in bytes."""
+    lengths, kind = np.unique(length, return_inverse=True)
+    shifts = np.stack([checksum_shift(n) for n in lengths.tolist()]) if len(lengths) else np.zeros((1, 4, 256), np.int64)
+    for k in range(4):
+        second = second ^ shifts[kind, k, first >> 8 * k & 255]
+    return second
+
+
 def run_buckets(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
     """Words per text, and for each length of runs the text and slot of every run and the bucket of every slot."""
     table = words.split_words(texts, words.LETTERS)
     text, word = table.text, table.code
-    spelled = [spelling.encode() for spelling in table.spellings.to_pylist()]
-    spaced = [b" " + spelling for spelling in spelled]
+    spelled = table.spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    length = np.fromiter(map(len, spelled), np.int64, len(spelled))
+    single = np.fromiter(map(zlib.crc32, spelled), np.int64, len(spelled))
+    spaced = joined_checksums(np.full(len(single), zlib.crc32(b" ")), single, length)
     # The slot of the run that begins at each word, and the checksum of each slot's text.
-    slot_at, checks = word, [zlib.crc32(spelling) for spelling in spelled]
-    found = [(text, slot_at, np.array(checks, np.int64) % BUCKETS)]
+    slot_at, checks = word, single
+    found = [(text, slot_at, checks % BUCKETS)]
     for width in range(2, LONGEST_RUN + 1):
         # A run is a shorter run and one more word of the same text.
         start = np.flatnonzero(text[: max(0, len(text) - width + 1)] == text[width - 1 :])
         prefix, added = slot_at[start], word[start + width - 1]
         slot, place = interned(prefix, added)
-        checks = [zlib.crc32(spaced[w], checks[p]) for p, w in zip(prefix[place].tolist(), added[place].tolist(), strict=True)]
-        found.append((text[start], slot, np.array(checks, np.int64) % BUCKETS))
+        prefix, added = prefix[place], added[place]
+        checks = joined_checksums(checks[prefix], spaced[added], length[added] + 1)
+        found.append((text[start], slot, checks % BUCKETS))
         slot_at = np.full(len(text), -1)
         slot_at[start] = slot
     return table.counts(), found

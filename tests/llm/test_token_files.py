@@ -1,9 +1,11 @@
 """Token files against the tokenizer itself, and the exact way back to the texts."""
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -65,3 +67,29 @@ def test_empty_table(spark, workdir):
 
 def test_ids_take_as_few_bytes_as_the_vocabulary_allows():
     assert [token_files.id_type(n).itemsize for n in (100, 1 << 16, (1 << 16) + 1)] == [2, 2, 4]
+
+
+@pytest.mark.parametrize("remembered", [0, 1 << 20])
+def test_encoding_by_pieces_changes_nothing(encoder, monkeypatch, remembered):
+    """Made-up texts of parts that touch in every possible way, with all kinds of white space."""
+    monkeypatch.setattr(token_files, "REMEMBERED_CHARACTERS", remembered)
+    draw = random.Random(4)
+    parts = ["word", "It", "'s", "'", "s", "n't", "é", "été", "猫", "12", "3", ".", "--", "(", " ", " ", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\u0085", "\x1c", "\x7f", "\U0001f600", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(4000)]
+    assert token_files.splits_after_letters(queries.tokenizer_text())
+    ours = token_files.RememberingEncoder(queries.tokenizer_text(), True)
+    for k in range(0, len(texts), 500):
+        block = texts[k : k + 500]
+        expected = [encoding.ids for encoding in encoder.encode_batch(block, add_special_tokens=False)]
+        length, ids = ours.encode(pa.array(block))
+        assert length.tolist() == list(map(len, expected)) and ids.tolist() == [i for own in expected for i in own]
+
+
+def test_other_tokenizers_encode_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        text = file.read()
+    assert not token_files.splits_after_letters(text)
+    ours = token_files.RememberingEncoder(text, False)
+    length, ids = ours.encode(pa.array(["A cat, a cat", None, "a"]))
+    assert ids.tolist() == [i for t in ("A cat, a cat", "", "a") for i in Tokenizer.from_str(text).encode(t, add_special_tokens=False).ids]
+    assert length.sum() == len(ids) and length[1] == 0

@@ -18,6 +18,34 @@ from scorewell import config
 from scorewell.functions import cleaning
 
 
+# The inputs that each derived feature reads.
+DERIVED_FROM = {
+    "campaign_month": [config.DATE],
+    "campaign_quarter": [config.DATE],
+    "campaign_dayofweek": [config.DATE],
+    "campaign_is_weekend": [config.DATE],
+    "campaign_month_sin": [config.DATE],
+    "campaign_month_cos": [config.DATE],
+    "log_income": ["annual_income"],
+    "log_monthly_spend": ["monthly_spend"],
+    "log_avg_balance": ["avg_monthly_balance"],
+    "log_web_visits": ["web_visits_30d"],
+    "spend_to_income": ["monthly_spend", "annual_income"],
+    "balance_to_income": ["avg_monthly_balance", "annual_income"],
+    "digital_engagement": ["digital_txn_ratio", "mobile_logins_30d"],
+    "channel_engagement": ["mobile_logins_30d", "web_visits_30d"],
+    "product_penetration": ["existing_products", "tenure_months"],
+    "delinquency_rate": ["delinquency_12m"],
+    "contact_pressure": ["marketing_contacts_90d"],
+    "high_value_customer": ["annual_income", "avg_monthly_balance"],
+    "digital_customer": ["digital_txn_ratio", "mobile_logins_30d"],
+    "credit_risk_flag": ["credit_score", "credit_utilization", "delinquency_12m"],
+    "income_x_credit_score": ["annual_income", "credit_score"],
+    "digital_x_spend": ["digital_txn_ratio", "monthly_spend"],
+    "tenure_x_products": ["tenure_months", "existing_products"],
+}
+
+
 def _d(x: float) -> Column:
     return F.lit(float(x)).cast("double")
 

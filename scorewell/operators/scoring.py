@@ -7,6 +7,8 @@ pure projection: it keeps every row and column, adds four columns, and never shu
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,25 +102,40 @@ def _feature_columns(df: DataFrame, model: TreeModel) -> tuple[DataFrame, dict[s
 _KEEP_PARTITIONS = 1 << 30
 
 
-def margin_column(df: DataFrame, model: TreeModel, name: str = "prediction_margin") -> tuple[DataFrame, list[str]]:
-    """Add the ensemble margin as `name`: the base margin plus each tree's leaf value, in tree order.
+def tree_columns(
+    df: DataFrame, model: TreeModel, prefix: str, wrap: Callable[[str, int], str] | None = None
+) -> tuple[DataFrame, list[str], list[str]]:
+    """Add each tree's leaf value as a column: the frame, the tree columns in order, and temporary columns.
 
     Each tree becomes its own column, so Spark compiles it into its own small method
     (JIT-friendly, cheap to compile) instead of one oversized expression. A `coalesce`
     to more partitions than exist moves no data but keeps the optimizer from folding the
-    tree columns back into the sum. Returns the frame and the temporary columns to drop.
+    tree columns into what is computed from them. `wrap` may change a tree's SQL.
     """
     df, columns, temps = _feature_columns(df, model)
-    tree_sql = {f"__scorewell_t{i}": trees.tree_value_sql(model.trees[t], columns) for i, t in enumerate(model.tree_ids)}
-    total = F.expr(trees.double_literal(model.base_margin))
-    for c in tree_sql:
-        total = total + F.col(c)
+    names = [f"{prefix}{i}" for i in range(len(model.tree_ids))]
+    tree_sql = [trees.tree_value_sql(model.trees[t], columns) for t in model.tree_ids]
+    if wrap:
+        tree_sql = [wrap(sql, i) for i, sql in enumerate(tree_sql)]
     # One call hands all tree expressions to Spark's parser at once.
-    staged = df.selectExpr("*", *[f"{sql} AS `{name}`" for name, sql in tree_sql.items()]) if tree_sql else df
-    tree_cols = tree_sql
-    if tree_cols and not staged.isStreaming:
+    staged = df.selectExpr("*", *[f"{sql} AS `{name}`" for name, sql in zip(names, tree_sql, strict=True)]) if names else df
+    if names and not staged.isStreaming:
         staged = staged.coalesce(_KEEP_PARTITIONS)
-    return staged.withColumn(name, total), temps + list(tree_cols)
+    return staged, names, temps
+
+
+def margin_sum(model: TreeModel, tree_values: list[str]) -> Column:
+    """The base margin plus the tree columns, in tree order."""
+    total = F.expr(trees.double_literal(model.base_margin))
+    for c in tree_values:
+        total = total + F.col(c)
+    return total
+
+
+def margin_column(df: DataFrame, model: TreeModel, name: str = "prediction_margin") -> tuple[DataFrame, list[str]]:
+    """Add the ensemble margin as `name`; returns the frame and the temporary columns to drop."""
+    staged, values, temps = tree_columns(df, model, "__scorewell_t")
+    return staged.withColumn(name, margin_sum(model, values)), temps + values
 
 
 def probability_from_margin(margin: Column) -> Column:

@@ -13,7 +13,18 @@ from pyspark.sql import functions as F
 
 from scorewell import config, session
 from scorewell.functions import cleaning, features
-from scorewell.operators import approx, calibration, metrics, model_tables, profiling, scoring, targeting
+from scorewell.operators import (
+    approx,
+    calibration,
+    dedup,
+    metrics,
+    model_tables,
+    outages,
+    profiling,
+    reconciliation,
+    scoring,
+    targeting,
+)
 from scorewell.plans import inputs, jobs
 from scorewell.sources import tables
 
@@ -191,6 +202,12 @@ def calibrate_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return calibration.calibrate(scored.drop(config.LABEL), curve)
 
 
+def input_outage_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How production scores, predictions and ranking would change if one input column arrived empty."""
+    rows = cleaning.typed_inputs(cleaning.normalize_column_names(inputs.extracted_customers(spark, source_dir)))
+    return outages.outage_impact(rows, inputs.load_model(spark, source_dir))
+
+
 def metrics_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model evaluation per cleaned customer segment."""
     ev = metrics.evaluation(_scored_with_label(spark, source_dir), config.LABEL, ["customer_segment"])
@@ -425,6 +442,19 @@ def union_extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per required column, where the latest rows of customers in both exports agree, differ or lack a value.
+
+    Customers with several different latest rows in either export are left out.
+    """
+    latest = []
+    for (name, df), loaded in zip(_sources(spark, source_dir).items(), ("loaded_at", "exported_at"), strict=True):
+        rows = cleaning.normalize_column_names(inputs.drop_null_keys(df))
+        latest.append(cleaning.clean_categoricals(align_customer_source(dedup.latest_unique_rows(rows, [config.KEY], loaded), name)))
+    found = reconciliation.compare_columns(*latest, config.KEY, config.REQUIRED_COLUMNS[1:])
+    return found.withColumnsRenamed({"keys": "customers", "only_left": "only_warehouse", "only_right": "only_legacy"})
+
+
 # ---------------------------------------------------------------- report outputs
 
 

@@ -16,6 +16,7 @@ import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewell import session
 from scorewell.llm import words
 
-#: Items in one index; larger benchmarks are searched index by index.
+#: Items in one index; larger benchmarks are searched index by index, with the same scores.
 INDEX_ITEMS = 20_000
 #: A passage has two strides of words, so a run of up to one stride lies whole in some passage.
 STRIDE = 64
@@ -49,10 +51,49 @@ def shingles(sequence: list[int]) -> set[tuple[int, ...]]:
     return {tuple(sequence[k : k + width]) for k in range(len(sequence) - width + 1)} if width else set()
 
 
+@dataclass
+class Collection:
+    """What scores need to know of all items: their units of one stride, words per unit, and units per word."""
+
+    units: int
+    mean_words: float
+    frequency: dict[str, int]
+
+
+def _unit_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, question, answer in zip(*batch.to_pydict().values(), strict=True):
+            whole = spelled(question) + spelled(answer)
+            units = [whole[k : k + STRIDE] for k in range(0, len(whole), STRIDE)]
+            found = Counter(word for unit in units for word in set(unit))
+            # The row without a word is for the units themselves.
+            rows = [(part, None, len(units), len(whole)), *((part, word, n, 0) for word, n in found.items())]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.string(), pa.int64(), pa.int64()), strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "word", "units", "words"])
+
+
+def collection_table(items: DataFrame) -> DataFrame:
+    """Units and words of all items, in total (word null) and per word, with the parts of `items` that have it."""
+    counted = items.select("part", "question", "answer").mapInArrow(_unit_words, "part long, word string, units long, words long")
+    sums = counted.groupBy("word").agg(F.sum("units").alias("units"), F.sum("words").alias("words"), F.collect_set("part").alias("parts"))
+    return session.materialize(sums, "benchmark-words")
+
+
+def collection_for(table: DataFrame, part: int) -> Collection:
+    """The figures of all items for the words of one part."""
+    total = table.where("word is null").first()
+    own = table.where(F.col("word").isNotNull() & F.array_contains("parts", F.lit(part).cast("long")))
+    return Collection(total["units"], total["words"] / max(1, total["units"]), {r["word"]: r["units"] for r in own.collect()})
+
+
 class ItemIndex:
-    """Posting lists over parts of benchmark items of at most one stride of words."""
+    """Posting lists over parts of benchmark items of at most one stride of words.
+
+    `collection` has the figures of all items if these are only some of them, so that an item scores
+    the same in any index.
+    """
 
-    def __init__(self, items: list[tuple[int, str | None, str | None]], least: float = LEAST_SCORE):
+    def __init__(self, items: list[tuple[int, str | None, str | None]], least: float = LEAST_SCORE, collection: Collection | None = None):
         self.least = least
         terms: dict[str, int] = defaultdict(lambda: len(terms))
         self.items, units, self.unit_item = [], [], []
@@ -66,11 +107,14 @@ class ItemIndex:
                 self.items.append((item_id, *parts))
         self.terms = pa.array(list(terms), pa.string())
         within = Counter(t for unit in units for t in unit)
-        mean = sum(map(Counter.total, units)) / max(1, len(units))
+        count, mean = len(units), sum(map(Counter.total, units)) / max(1, len(units))
+        if collection:
+            within = {t: collection.frequency[word] for word, t in terms.items()}
+            count, mean = collection.units, collection.mean_words
         self.lists: list[tuple[list[int], list[float]]] = [([], []) for _ in terms]
         for u, unit in enumerate(units):
             norm = K1 * (1 - B + B * unit.total() / mean)
-            gains = {t: math.log1p((len(units) - within[t] + 0.5) / (within[t] + 0.5)) * n * (K1 + 1) / (n + norm) for t, n in unit.items()}
+            gains = {t: math.log1p((count - within[t] + 0.5) / (within[t] + 0.5)) * n * (K1 + 1) / (n + norm) for t, n in unit.items()}
             own = sum(gains.values())
             for t, gain in gains.items():
                 self.lists[t][0].append(u)
@@ -261,9 +305,11 @@ def benchmark_matches(
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     found = docs.sparkSession.createDataFrame([], schema)
     parts = math.ceil(items.count() / INDEX_ITEMS)
+    dealt = items.withColumn("part", F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) if parts else F.lit(0))
+    table = collection_table(dealt) if parts > 1 else None
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == part)
-        index = ItemIndex([tuple(row) for row in own.collect()], least_score)
+        own = dealt.where(F.col("part") == part).drop("part")
+        index = ItemIndex([tuple(row) for row in own.collect()], least_score, collection_for(table, part) if parts > 1 else None)
         if index.items:
             found = found.unionByName(docs.mapInArrow(_matches(index, least_overlap), schema))
     return found

@@ -100,6 +100,13 @@ def test_late_responses_change_the_evaluation(spark, warehouse):
     assert got == {RUN_1: (2, 1, 2, None, 0.0), RUN_3: (3, 3, 3, 0.5, 0.5)}
 
 
+def test_a_run_before_the_first_load_scored_nobody(spark, warehouse, monkeypatch):
+    early = {"run_date": dt.date(2025, 1, 1), "model_id": 1, "target_column": config.LABEL, "threshold": 0.5}
+    monkeypatch.setattr(history, "effective_requests", lambda requests: [early, {**early, "run_date": RUN_1}])
+    got = {r["run_date"]: tuple(r)[1:] for r in history.delayed_label_evaluation(spark, warehouse).collect()}
+    assert got == {early["run_date"]: (0, 0, 0, None, None), RUN_1: (2, 1, 2, None, 0.0)}
+
+
 def test_backfill_follows_each_request(spark, warehouse):
     got = {r["run_date"]: tuple(r)[1:] for r in history.backfill_run_requests(spark, warehouse).collect()}
     assert got == {

@@ -7,9 +7,13 @@
    Jaccard similarity with the concentration of independent hash functions.
 2. Bands of bins that agree nominate candidates. Texts with equal sets are merged before,
    so thousands of copies cost one candidate.
-3. Candidates that hang together form a cluster. Large clusters are cut into blocks, and each
-   pair of blocks goes to a task of its own, which compares full shingle sets exactly and
-   returns only the links that join two groups: at most one per text.
+3. Candidates that hang together form a cluster. Pages that merely carry the same boilerplate
+   hang together too, so clusters are sifted: with its shingles in order of rarity, a text at
+   similarity s shares one of the first (1 - s) of them with every near copy. Boilerplate comes
+   last in that order, and clusters that only it holds together fall apart.
+4. Large clusters are cut into blocks, and each pair of blocks goes to a task of its own, which
+   compares full shingle sets exactly and returns only the links that join two groups: at most
+   one per text.
 """
 
 from __future__ import annotations
@@ -31,6 +35,9 @@ BAND_ROWS = 5
 MISS = 1e-5
 #: Shingles in one block of a large cluster.
 BLOCK_SHINGLES = 400_000
+#: Counters that shingles are hashed to when their rarity is estimated. Shared counters make
+#: shingles look more frequent than they are, which costs comparisons but never a link.
+COUNTERS = 1 << 18
 
 
 def band_count(percent: int, rows: int = BAND_ROWS, miss: float = MISS) -> int:
@@ -89,6 +96,61 @@ def _sketches(width: int, bands: int):
     return run
 
 
+def _frequencies(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for block in words.blocks(batches, "text"):
+            hashes = words.distinct_shingles(block["text"], width).hash
+            total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "texts"])
+
+    return run
+
+
+def rarest_shingles(sets: words.Shingles, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of the rarest shingles of every text, one of which each text at `percent` similarity shares."""
+    counter = (sets.hash % np.uint64(len(frequency))).astype(np.int64)
+    order = np.lexsort((sets.hash, frequency[counter], sets.text))
+    count = sets.counts()
+    place = np.arange(len(order)) - np.repeat(np.cumsum(count) - count, count)
+    first = order[place <= (count - (percent * count + 99) // 100)[sets.text]]
+    return sets.text[first], sets.hash[first]
+
+
+def _rarest(width: int, percent: int, frequency: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in words.blocks(batches, "text"):
+            text, hashes = rarest_shingles(words.distinct_shingles(block["text"], width), frequency, percent)
+            cluster = block["cluster"].to_numpy().view(np.uint64)[text]
+            keys = words.mixed(hashes + words.mixed(cluster))
+            yield pa.RecordBatch.from_arrays(
+                [block["doc_id"].take(pa.array(text)), pa.array(keys.view(np.int64))], ["doc_id", "key"]
+            )
+
+    return run
+
+
+def sifted_clusters(clustered: DataFrame, width: int, percent: int) -> DataFrame:
+    """Split clusters (doc_id, text, cluster) without parting texts at `percent` similarity: doc_id and cluster.
+
+    Texts that share no rare shingle with another of their cluster are left out.
+    """
+    counted = clustered.select("text").mapInArrow(_frequencies(width), "counter long, texts long")
+    # At most COUNTERS rows, however many texts there are.
+    table = counted.groupBy("counter").agg(F.sum("texts").alias("texts")).toArrow()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[table["counter"].to_numpy()] = table["texts"].to_numpy()
+    rare = session.materialize(clustered.mapInArrow(_rarest(width, percent, frequency), "doc_id long, key long"), "rare-shingles")
+    return connected_components(_stars(rare, "key")).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+
+
+def _stars(keyed: DataFrame, key: str) -> DataFrame:
+    """Edges from every doc_id to the lowest one with the same key, for keys of several ids."""
+    shared = keyed.groupBy(key).agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).where("b < top")
+    return keyed.join(shared, key).select(F.col("doc_id").alias("a"), "b")
+
+
 def linking_pairs(texts: pa.Array, width: int, percent: int) -> list[tuple[int, int]]:
     """Positions of similar texts, leaving out pairs that earlier pairs already join."""
     sets = words.distinct_shingles(texts, width)
@@ -138,9 +200,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
     sets = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
     firsts = named.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     keyed = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).where("b < top")
-    candidates = keyed.join(shared, "band").select(F.col("doc_id").alias("a"), "b")
-    clusters = connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    loose = connected_components(_stars(keyed, "band")).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    texts = session.materialize(docs.join(loose, "doc_id"), "candidates")
+    clusters = sifted_clusters(texts, width, percent)
 
     members = clusters.join(named.select("doc_id", "n_shingles"), "doc_id")
     sizes = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
@@ -152,7 +214,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
         .select("doc_id", "cluster", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
     links = (
-        docs.join(dealt, "doc_id")
+        texts.drop("cluster")
+        .join(dealt, "doc_id")
         .groupBy("cluster", "low", "high")
         .applyInArrow(_verified(width, percent), "a long, b long")
     )

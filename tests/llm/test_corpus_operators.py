@@ -94,6 +94,28 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(got[k]["kept"] == (k == g) and got[k]["n_shingles"] == len(sets[k]) for k, g in enumerate(group))
 
 
+def test_pages_that_share_only_boilerplate_leave_their_cluster(spark):
+    rng = np.random.default_rng(5)
+    frame = [f"menu{k}" for k in range(60)]
+    pages = [" ".join(frame + [str(w) for w in rng.integers(0, 10**9, 40)]) for _ in range(300)]
+    copies = [f"{pages[k]} more" for k in range(5)]
+    texts = spark.createDataFrame([(k, t, 0) for k, t in enumerate(pages + copies)], "doc_id long, text string, cluster long")
+    got = sorted(tuple(r) for r in near_duplicates.sifted_clusters(texts, 5, 80).collect())
+    assert got == sorted([(k, k) for k in range(5)] + [(300 + k, k) for k in range(5)])
+
+
+def test_texts_at_the_threshold_share_a_rare_shingle():
+    rng = np.random.default_rng(6)
+    frequency = rng.integers(0, 50, near_duplicates.COUNTERS)
+    for size in (1, 2, 5, 9, 10, 47, 200):
+        base = [str(w) for w in rng.integers(0, 10**9, size)]
+        # With shingles of one word, dropping a fifth of the words leaves a similarity of four fifths.
+        part = [base[k] for k in sorted(rng.permutation(size)[: -(-4 * size // 5)])]
+        sets = words.distinct_shingles(pa.array([" ".join(base), " ".join(part)]), 1)
+        text, hashes = near_duplicates.rarest_shingles(sets, frequency, 80)
+        assert set(hashes[text == 0]) & set(hashes[text == 1])
+
+
 def test_sketches_fill_every_bin_and_estimate_similarity():
     texts = pa.array(["one", " ".join(map(str, range(300))), " ".join(map(str, range(30, 330)))])
     sketch = near_duplicates.similarity_sketch(words.distinct_shingles(texts, 1), 400)

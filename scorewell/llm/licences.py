@@ -6,6 +6,10 @@ marks and next to other words. Two texts with a and b bigrams reach a coefficien
 d / (2 - d) of a template's bigrams, so a text without certain words of it cannot get there;
 a plain text search for these words drops most prose. The others meet the small template table
 through the bigrams they share, and every stretch from one shared bigram to another is compared.
+
+One word can tell a licence from its neighbour and hardly move the coefficient. So neighbouring
+licences, and statements that deny one, have templates of their own, of which the likeliest wins;
+and a stretch must hold the version that its template names.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ TEMPLATES = [
         "to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
     (
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
@@ -47,6 +52,23 @@ TEMPLATES = [
         "option) any later version.",
     ),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License v3.0."),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License v3.0."),
+    (
+        "LGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ),
+    (
+        "AGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -58,15 +80,34 @@ TEMPLATES = [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("all-rights-reserved", "All rights reserved."),
 ]
 
+#: Creative Commons licences: short and long names of their terms, and the versions with their scope.
+COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported"}
+for _short, _long in COMMONS.items():
+    for _version, _scope in COMMONS_VERSIONS.items():
+        _name = f"CC-{_short}-{_version}"
+        TEMPLATES.append((_name, f"Licensed under CC {_short} {_version}."))
+        TEMPLATES.append((_name, f"This work is licensed under a Creative Commons {_long} {_version} {_scope} License."))
+
+#: Licence name of templates that deny a licence; what they match is no statement.
+DENIED = ""
+#: Short statements, each of which is a denial with "not" before its verb.
+TEMPLATES += [
+    (DENIED, re.sub("(?i)(licensed|released) under", r"not \1 under", text))
+    for _, text in TEMPLATES
+    if re.search("(?i)(licensed|released) under", text) and len(text) < 120
+]
+
 
 def bigrams(text: Column) -> Column:
     """The pairs of neighbouring words in order; case, punctuation and spacing do not matter."""
@@ -75,12 +116,20 @@ def bigrams(text: Column) -> Column:
     return F.filter(pairs, lambda pair: pair.isNotNull())
 
 
+def names_version(bigram: Column) -> Column:
+    """Whether a bigram is a word and the first part of a version number, such as "version 3" or "license v3"."""
+    return bigram.rlike(r"^\D+ v?\d+$")
+
+
 def template_bigrams(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
-    """One row per template and bigram: template (its number), licence, length, size (distinct bigrams) and bigram."""
+    """One row per template and bigram: template (its number), licence, length, size (distinct bigrams), bigram,
+    version (whether the bigram leads up to a version number) and versions (how many do)."""
     entries = [F.struct(F.lit(k).alias("template"), F.lit(n).alias("licence"), F.lit(t).alias("text")) for k, (n, t) in enumerate(templates)]
     table = spark.range(1).select(F.inline(F.array(*entries))).withColumn("pairs", bigrams(F.col("text")))
     distinct = F.array_distinct("pairs")
-    return table.select("template", "licence", F.size("pairs").alias("length"), F.size(distinct).alias("size"), F.explode(distinct).alias("bigram"))
+    versions = F.size(F.filter(distinct, names_version)).alias("versions")
+    table = table.select("template", "licence", F.size("pairs").alias("length"), F.size(distinct).alias("size"), versions, F.explode(distinct).alias("bigram"))
+    return table.withColumn("version", names_version(F.col("bigram")))
 
 
 def likeliest_stretch(hits: Column, k: Column, first: Column) -> Column:
@@ -158,15 +207,18 @@ def find_licences(
     before = F.lag("place").over(Window.partitionBy(*one_text, "template", "bigram").orderBy("place"))
     # A repeated row has the same bigrams at the same places.
     met = met.withColumn("before", before).where("before is null or before < place")
-    hits = F.sort_array(F.collect_list(F.struct("place", "before"))).alias("hits")
+    hits = F.sort_array(F.collect_list(F.struct("place", "before", F.when(F.col("version"), F.col("bigram")).alias("version")))).alias("hits")
     shared = F.count_if(F.col("before").isNull()).alias("shared")
-    likely = met.groupBy(*one_text, "template", "licence", "length", "size").agg(hits, shared)
+    likely = met.groupBy(*one_text, "template", "licence", "length", "size", "versions").agg(hits, shared)
     likely = likely.where(F.col("shared") >= least / (2 - least) * F.col("size") - 1e-9)
     likely = likely.withColumn("reach", F.ceil((2 - least) / least * F.col("length")).cast("int"))
     stretches = F.transform("hits", lambda hit, k: likeliest_stretch(F.col("hits"), k, hit))
-    found = likely.select(*one_text, "template", "licence", F.explode(stretches).alias("at")).where(F.col("at.best.dice") >= least)
-    # The likeliest licence of a place counts, the first of TEMPLATES among equals.
-    ranked = F.struct((-F.col("at.best.dice")).alias("rank"), "template", "at.start", (-F.col("at.best.back")).alias("end"), "licence")
+    found = likely.select(*one_text, "template", "licence", "hits", "versions", F.explode(stretches).alias("at")).where(F.col("at.best.dice") >= least)
+    inside = F.filter("hits", lambda hit: hit["version"].isNotNull() & hit["place"].between(F.col("at.start"), -F.col("at.best.back")))
+    found = found.where(F.size(F.array_distinct(F.transform(inside, lambda hit: hit["version"]))) == F.col("versions"))
+    # The likeliest licence of a place counts; among equals the longer statement, then the first of the templates.
+    shortness = (F.col("at.start") + F.col("at.best.back")).alias("shortness")
+    ranked = F.struct((-F.col("at.best.dice")).alias("rank"), shortness, "template", "at.start", (-F.col("at.best.back")).alias("end"), "licence")
     texts = found.groupBy(*one_text).agg(F.sort_array(F.collect_list(ranked)).alias("ranked"))
     stated = texts.select("doc_id", F.explode(without_overlaps(F.col("ranked"))).alias("at"))
-    return stated.groupBy("doc_id", "at.licence").agg(F.max(-F.col("at.rank")).alias("dice"))
+    return stated.where(F.col("at.licence") != DENIED).groupBy("doc_id", "at.licence").agg(F.max(-F.col("at.rank")).alias("dice"))

@@ -325,6 +325,50 @@ def test_licences_are_found_beside_other_text_and_in_comments(spark):
     assert got == [(*row, 1.0) for row in named]
 
 
+def test_licences_are_told_from_their_neighbours(spark):
+    # Made-up notices.
+    notices = {
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 1.": None,
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": "CC-BY-3.0",
+        "This work is licensed under a Creative Commons Attribution 2.5 Generic License.": None,
+        "Licensed under the Apache License, Version 1.1.": "Apache-1.1",
+        "This project is not licensed under the terms of the MIT license.": None,
+        "This project is not licensed under the MIT license.": None,
+        "This tool is distributed under the MIT license.": "MIT",
+    }
+    got = {r["doc_id"]: r["licence"] for r in licences.find_licences(corpus(spark, list(notices))).collect()}
+    assert [got.get(k) for k in range(len(notices))] == list(notices.values())
+
+
+def test_licence_coefficients_match_every_stretch_compared(spark):
+    rng = np.random.default_rng(8)
+    templates = [("A", "owls may read this book under the oak tree"), ("B", "seven foxes jump over the lazy river bank at night")]
+    texts = []
+    for _ in range(40):
+        own = " ".join(t for _, t in templates[: rng.integers(1, 3)]).split()
+        for at in rng.integers(0, len(own), rng.integers(0, 4)):
+            own[at] = str(rng.choice(PROSE))
+        texts.append(" ".join([*PROSE[:5], *own, *PROSE[5:9]]))
+
+    def pairs(text):
+        own = text.split()
+        return list(zip(own, own[1:], strict=False))
+
+    wanted = {}
+    for k, text in enumerate(texts):
+        for name, template in templates:
+            known, own = set(pairs(template)), pairs(text)
+            stretches = (set(own[i:j]) for i in range(len(own)) for j in range(i + 1, len(own) + 1))
+            best = max(2 * len(s & known) / (len(s) + len(known)) for s in stretches)
+            if best >= 0.8:
+                wanted[k, name] = pytest.approx(best)
+    got = {(r["doc_id"], r["licence"]): r["dice"] for r in licences.find_licences(corpus(spark, texts), templates).collect()}
+    assert len(wanted) > 20 and got == wanted
+
+
 @pytest.mark.parametrize("name", ["document_quality", "document_near_duplicates", "document_licences", "document_pieces"])
 def test_jobs_take_empty_tables(spark, data_root, name, tmp_path):
     source = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))

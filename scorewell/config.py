@@ -107,3 +107,4 @@ STATUS_EMPTY_TARGET = "Target column exists but contains no non-null values."
 # Model registry stage names.
 STAGE_PRODUCTION = "production"
 STAGE_STAGING = "staging"
+STAGE_ARCHIVED = "archived"

@@ -9,6 +9,7 @@ from helpers import RAW_SCHEMA, raw_row
 
 from scorewell import config
 from scorewell.plans import history, reports
+from scorewell.sources import files
 
 RUN_1, RUN_2, RUN_3 = dt.date(2026, 2, 1), dt.date(2026, 3, 1), dt.date(2026, 4, 1)
 LOW, HIGH = 1 / (1 + math.exp(1)), 1 / (1 + math.exp(-1))
@@ -138,3 +139,18 @@ def test_metrics_by_campaign_month(spark, warehouse):
 def test_top_k_targets_ranks_each_customer_once(spark, warehouse):
     rows = reports.top_k_targets(spark, warehouse, k=3).orderBy("rank").collect()
     assert [(r["rank"], r["customer_id"], r["probability"]) for r in rows] == [(k, k, pytest.approx(HIGH)) for k in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("job", [history.score_history_by_run_date])
+def test_rows_are_not_shuffled_once_per_run_date(spark, warehouse, tmp_path, monkeypatch, job):
+    write, plans = files.write_dated, {}
+
+    def noting_write(df, root, dataset, run_date, partitions=None):
+        plans[dataset, run_date] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, root, dataset, run_date, partitions)
+
+    monkeypatch.setattr(files, "write_dated", noting_write)
+    job(spark, warehouse, str(tmp_path / "root"))
+    datasets = {"score_history"} if job is history.score_history_by_run_date else {"raw", "features", "scored"}
+    assert {key for key in plans if key[0] in datasets} == {(name, str(day)) for name in datasets for day in (RUN_1, RUN_2, RUN_3)}
+    assert not [key for key, plan in plans.items() if "Exchange" in plan or "Sort" in plan]

@@ -141,7 +141,7 @@ def test_top_k_targets_ranks_each_customer_once(spark, warehouse):
     assert [(r["rank"], r["customer_id"], r["probability"]) for r in rows] == [(k, k, pytest.approx(HIGH)) for k in (1, 2, 3)]
 
 
-@pytest.mark.parametrize("job", [history.score_history_by_run_date])
+@pytest.mark.parametrize("job", [history.score_history_by_run_date, history.backfill_run_requests])
 def test_rows_are_not_shuffled_once_per_run_date(spark, warehouse, tmp_path, monkeypatch, job):
     write, plans = files.write_dated, {}
 

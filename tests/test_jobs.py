@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import raw_frame, raw_row
-from scorewell import config
+from scorewell import config, session
 from scorewell.operators import dedup
 from scorewell.plans import feature_store, jobs
 from scorewell.sources import files
@@ -180,3 +180,16 @@ def test_recovery_drill_leaves_one_clean_run(spark, sf_small, workdir):
     assert out == {"raw": extracted, "features": customers, "scored": customers, "metrics": 1}
     leftovers = [n for n in os.listdir(os.path.join(workdir, "features")) if n.startswith("run_date=") and n != "run_date=2026-01-05"]
     assert leftovers == []
+
+
+def test_the_drill_does_not_shuffle_finished_feature_rows(spark, sf_small, workdir, monkeypatch):
+    write, plans = files.write_dated, []
+
+    def noting_write(df, root, dataset, run_date, partitions=None):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, root, dataset, run_date, partitions)
+
+    monkeypatch.setattr(files, "write_dated", noting_write)
+    jobs.rerun_after_stop(spark, sf_small, "2026-01-05", workdir)
+    assert sum("run stopped during" in plan for plan in plans) == 1
+    assert not [plan for plan in plans if "RoundRobinPartitioning" in plan]

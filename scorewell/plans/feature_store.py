@@ -30,11 +30,13 @@ PARTS = 32
 
 
 def merge_rows(rows: DataFrame, store: str, parts: int = PARTS, key: str = config.KEY, ts: str = "loaded_at") -> None:
-    """Merge rows into the store: a customer's row gives way to one with a later `ts`. Null keys are left out."""
+    """Merge rows into the store: a customer's row gives way to one with a later `ts`. Null keys are left out.
+
+    `rows` are read three times, twice only for key and `ts`; write them first if they are costly to derive.
+    """
     spark = rows.sparkSession
     finish_replacements(spark, store)
     new = rows.where(F.col(key).isNotNull()).withColumn(PART, F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
-    new = session.materialize(new, "store-batch")
     touched = sorted(r[PART] for r in new.select(PART).distinct().collect())
     if not touched:
         return

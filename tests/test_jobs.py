@@ -193,3 +193,13 @@ def test_the_drill_does_not_shuffle_finished_feature_rows(spark, sf_small, workd
     jobs.rerun_after_stop(spark, sf_small, "2026-01-05", workdir)
     assert sum("run stopped during" in plan for plan in plans) == 1
     assert not [plan for plan in plans if "RoundRobinPartitioning" in plan]
+
+
+def test_a_merge_keeps_no_extra_copy_of_its_batch(spark, workdir, monkeypatch):
+    def no_copy(*args):
+        raise AssertionError("the batch was written beside the store")
+
+    monkeypatch.setattr(session, "materialize", no_copy)
+    rows = spark.createDataFrame([(1, 10, 1), (1, 11, 2), (2, 12, 1)], "customer_id long, v long, loaded_at long")
+    feature_store.merge_rows(rows, workdir, parts=2)
+    assert sorted((r["customer_id"], r["v"]) for r in feature_store.read_store(spark, workdir).collect()) == [(1, 11), (2, 12)]

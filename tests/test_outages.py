@@ -66,3 +66,9 @@ def test_derived_features_read_the_listed_inputs(rows):
 def test_no_rows(rows, model):
     found = outages.outage_impact(rows.where("false"), model).collect()
     assert len(found) == 16 and {tuple(r)[1:] for r in found} == {(None, None, 0, None, None)}
+
+
+def test_a_row_is_scored_for_all_inputs_without_being_repeated(rows, model):
+    scored = outages.score_outages(rows, model)
+    assert scored.count() == rows.count()
+    assert set(outages.INPUTS) < set(scored.columns)

@@ -135,14 +135,16 @@ def _unpacked(batch: pa.RecordBatch, width: int) -> np.ndarray:
 
 def node_of_rows(tree: BinnedTree, ranges: np.ndarray, depth: int | None = None) -> np.ndarray:
     """Position within level `depth` that every row reaches; by default its leaf."""
-    place = np.zeros(ranges.shape[1], np.int64)
-    for level in range(len(tree.leaf).bit_length() - 1 if depth is None else depth):
-        left = np.zeros(ranges.shape[1], bool)
+    depth = len(tree.leaf).bit_length() - 1 if depth is None else depth
+    # Narrow numbers make each comparison many times faster.
+    place = np.zeros(ranges.shape[1], np.min_scalar_type((1 << depth) - 1))
+    for level in range(depth):
+        right = np.zeros(ranges.shape[1], bool)
         for k in range(1 << level):
             node = (1 << level) - 1 + k
-            goes = ranges[tree.feature[node]] <= tree.last[node] if tree.last[node] >= 0 else False
-            left = goes if level == 0 else np.where(place == k, goes, left)
-        place = 2 * place + ~np.broadcast_to(left, place.shape)
+            here = place == k
+            right |= here & (ranges[tree.feature[node]] > int(tree.last[node])) if tree.last[node] >= 0 else here
+        place = 2 * place + right
     return place
 
 
@@ -154,7 +156,7 @@ def _gradient_sums(
     size = math.prod(per_tree)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, len(grown) * size))
+        total = np.zeros((2, len(grown), *per_tree))
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -165,11 +167,17 @@ def _gradient_sums(
             p = 1.0 / (1.0 + np.exp(-margin))
             # Whole numbers in doubles stay exact in one batch.
             parts = [np.rint(x * GRADIENT_UNITS) for x in (p - batch["label"].to_numpy(), p * (1.0 - p))]
+            summed: dict[int, list[np.ndarray]] = {}
             for t, (tree, chosen) in enumerate(zip(grown, choices, strict=True)):
-                cell = node_of_rows(tree, ranges, level) * len(chosen) * BINS
-                cells = (cell + np.arange(len(chosen))[:, None] * BINS + ranges[chosen]).ravel()
-                for k, part in enumerate(parts):
-                    total[k, t * size : (t + 1) * size] += np.bincount(cells, np.tile(part, len(chosen)), size)
+                cell = node_of_rows(tree, ranges, level).astype(np.int64) * BINS
+                for j, feature in enumerate(chosen):
+                    # All rows are at the root, so there trees share the sums of a feature.
+                    if level or feature not in summed:
+                        cells = cell + ranges[feature]
+                        summed[feature] = [np.bincount(cells, part, BINS << level).reshape(-1, BINS) for part in parts]
+                    for k, found in enumerate(summed[feature]):
+                        total[k, t, :, j] += found
+        total = total.reshape(2, -1)
         some = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays(
             [pa.array(some.astype(np.int32)), *(pa.array(t[some].astype(np.int64)) for t in total)], ["cell", "gradient", "slope"]

@@ -104,3 +104,19 @@ def test_test_rows_do_not_change_the_model(spark, sf_small, workdir):
     same = [set(retraining.retrain_model(spark, folder, params=params).collect()) for folder in (sf_small, workdir)]
     assert same[0] == same[1] and len(same[0]) > 5
     assert reports.score_rows(spark, sf_small).count() > 0
+
+
+def test_rows_find_their_leaf_in_narrow_numbers():
+    """Every pass over the training rows walks all trees, so places take one byte where they fit."""
+    draw = np.random.default_rng(0)
+    ranges = draw.integers(0, 64, (4, 500)).astype(np.uint8)
+    for depth in (1, 3, 9):
+        inner = (1 << depth) - 1
+        tree = boosting.BinnedTree(draw.integers(0, 4, inner), draw.integers(-1, 63, inner), np.zeros(inner + 1))
+        places = boosting.node_of_rows(tree, ranges)
+        assert places.dtype.itemsize == (1 if depth <= 8 else 2)
+        for row, place in zip(ranges.T, places.tolist(), strict=True):
+            node = 0
+            while node < inner:
+                node = 2 * node + (1 if row[tree.feature[node]] <= tree.last[node] else 2)
+            assert place == node - inner

@@ -7,12 +7,18 @@ aggregation and unpivot the one result row with `inline`, so the data is read on
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorewell import config
 from scorewell.functions import cleaning
+from scorewell.operators import packed
 from scorewell.operators.validation import clean_label
 
 
@@ -156,40 +162,73 @@ def _is_missing(c: Column, dt: T.DataType) -> Column:
     return c.isNull()
 
 
+#: Parts, by a hash, into which a feature's distinct values are spread; a power of 2.
+VALUE_PARTS = 128
+PROFILE_SCHEMA = "feature long, part long, rows long, nulls long, nans long, min_value double, max_value double, total double"
+
+
+def _distinct_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per feature, figures of a block of rows (part -1), and its distinct valid values by part."""
+    for block in packed.blocks(batches):
+        for k, column in enumerate(block.columns):
+            present = column.drop_null().to_numpy()
+            # Adding zero turns -0.0 into 0.0.
+            valid = present[~np.isnan(present)] + 0.0
+            bits = np.unique(valid).view(np.int64)
+            part = (bits.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - VALUE_PARTS.bit_length())
+            order = np.argsort(part, kind="stable")
+            counts = np.bincount(part.astype(np.int64), minlength=VALUE_PARTS)
+            some = np.flatnonzero(counts)
+            none = [None] * len(some)
+            lowest, highest = (float(valid.min()), float(valid.max())) if len(valid) else (None, None)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "feature": pa.array(np.full(len(some) + 1, k)),
+                    "part": pa.array(np.append(-1, some)),
+                    "rows": pa.array([len(column), *none], pa.int64()),
+                    "nulls": pa.array([column.null_count, *none], pa.int64()),
+                    "nans": pa.array([len(present) - len(valid), *none], pa.int64()),
+                    "min_value": pa.array([lowest, *none], pa.float64()),
+                    "max_value": pa.array([highest, *none], pa.float64()),
+                    "total": pa.array([float(valid.sum()) if len(valid) else None, *none], pa.float64()),
+                    "distinct": packed.pack(bits[order], np.append(0, np.cumsum(counts)[some])),
+                }
+            )
+
+
+def _merged_part(part: pa.Table) -> pa.Table:
+    """Figures of one part of a feature's values, with the number of distinct ones."""
+    figures = {name: pc.sum(part[name]).as_py() for name in ("rows", "nulls", "nans", "total")}
+    figures |= {"min_value": pc.min(part["min_value"]).as_py(), "max_value": pc.max(part["max_value"]).as_py()}
+    figures |= {"feature": part["feature"][0].as_py(), "part": part["part"][0].as_py()}
+    figures["distinct"] = len(np.unique(packed.unpack(part["distinct"])))
+    types = {"min_value": pa.float64(), "max_value": pa.float64(), "total": pa.float64()}
+    return pa.table({name: pa.array([value], types.get(name, pa.int64())) for name, value in figures.items()})
+
+
 def feature_profile(features: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Per model feature: nulls, NaN, min, max, mean and distinct count of the valid values.
 
-    Values are unpivoted to (feature, value) and aggregated by value first, so repeated
-    values collapse map-side before the exact distinct count.
+    Tasks find the distinct values of a block of rows at a time and pass them on packed, 8 bytes
+    each, so no task keeps a table of all values it has seen.
     """
     names = names or config.MODEL_FEATURES
-    # Features travel as small integer ids through the shuffle; names are attached at the end.
-    pairs = [F.struct(F.lit(i).cast("short").alias("feature"), F.col(n).cast("double").alias("value")) for i, n in enumerate(names)]
-    long = features.select(F.inline(F.array(*pairs)))
-    by_value = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    valid = F.col("value").isNotNull() & ~F.isnan(F.col("value"))
-    out = by_value.groupBy("feature").agg(
-        F.sum("cnt").alias("rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("cnt")).otherwise(0)).alias("nulls"),
-        F.sum(F.when(F.isnan(F.col("value")), F.col("cnt")).otherwise(0)).alias("nans"),
-        F.min(F.when(valid, F.col("value"))).alias("min_value"),
-        F.max(F.when(valid, F.col("value"))).alias("max_value"),
-        F.try_divide(
-            F.sum(F.when(valid, F.col("value") * F.col("cnt").cast("double"))),
-            F.sum(F.when(valid, F.col("cnt"))).cast("double"),
-        ).alias("mean_value"),
-        F.count(F.when(valid, F.lit(1))).alias("distinct_values"),
+    values = features.select(*[F.col(n).cast("double").alias(f"v{i}") for i, n in enumerate(names)])
+    parts = values.mapInArrow(_distinct_parts, f"{PROFILE_SCHEMA}, distinct binary")
+    out = parts.groupBy("feature", "part").applyInArrow(_merged_part, f"{PROFILE_SCHEMA}, distinct long").groupBy("feature").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "nulls", "nans", "total", "distinct")],
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
     )
-    name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("feature").cast("int") + 1)
     return out.select(
-        name_of.alias("feature"),
-        F.col("rows").cast("long"),
-        F.col("nulls").cast("long"),
-        F.col("nans").cast("long"),
+        F.element_at(F.array(*[F.lit(n) for n in names]), F.col("feature").cast("int") + 1).alias("feature"),
+        "rows",
+        "nulls",
+        "nans",
         "min_value",
         "max_value",
-        "mean_value",
-        F.col("distinct_values").cast("long"),
+        F.try_divide("total", (F.col("rows") - F.col("nulls") - F.col("nans")).cast("double")).alias("mean_value"),
+        F.col("distinct").alias("distinct_values"),
     )
 
 
